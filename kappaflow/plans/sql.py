@@ -47,7 +47,7 @@ STORED_SCORES_CTE = r"""
 cur_scores AS (
   SELECT model, id, split, fold, score, scored_at FROM (SELECT DISTINCT * FROM model_scores)
   QUALIFY row_number() OVER (PARTITION BY model, id
-      ORDER BY scored_at DESC, (CASE WHEN isnan(score) THEN 1 ELSE 0 END) DESC, score DESC,
+      ORDER BY scored_at DESC, (CASE WHEN NOT isfinite(score) AND NOT isinf(score) THEN 1 ELSE 0 END) DESC, score DESC,
                split DESC, fold DESC) = 1
 ),
 kept_models AS (
@@ -59,7 +59,7 @@ stored AS (
 ),
 sanitized AS (
   SELECT model, id, split, fold,
-    CASE WHEN isnan(score) OR isinf(score) THEN 0.0 ELSE score END AS score FROM stored
+    CASE WHEN NOT isfinite(score) THEN 0.0 ELSE score END AS score FROM stored
 )
 """
 

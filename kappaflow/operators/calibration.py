@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kappaflow.operators.ranking import distinct_ranks, exact_quantiles
+from kappaflow.session import stage
 
 DEFAULT_CUTS = [1.5, 2.5, 3.5, 4.5]
 # Start quantiles of the cut search, one set of four per start.
@@ -226,7 +227,7 @@ def search_inputs(df: DataFrame, groups, label: str, score: str, n_classes: int
               .withColumn("cands", F.array_sort(F.array_distinct(
                   F.concat("grid", F.flatten("starts")))))
               .withColumn("n_classes", F.lit(n_classes))
-              .select(*keys, "grid", "cands", "starts", "n_classes"))
+              .select(*[F.col(k).alias(k) for k in keys], "grid", "cands", "starts", "n_classes"))
     sc = F.col(score)
     binned = (df.join(params.select(*keys, "cands"), keys)
               .withColumn("bin", F.size(F.filter("cands", lambda c: c < sc)))
@@ -238,6 +239,8 @@ def search_inputs(df: DataFrame, groups, label: str, score: str, n_classes: int
 def tune_cuts(df: DataFrame, groups, label: str, score: str, n_classes: int = 5) -> DataFrame:
     """Per group: the four cuts (cut1..cut4) of the coordinate search and their QWK."""
     keys = list(groups)
+    # The rows feed the quantiles, the grid bounds and the histogram: store once.
+    df = stage(df.select(*keys, label, score))
     params, hist = search_inputs(df, keys, label, score, n_classes)
     schema = T.StructType([df.schema[k] for k in keys] + _RESULT.fields)
     fn = _search_fn(keys)

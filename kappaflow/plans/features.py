@@ -12,7 +12,7 @@ from kappaflow.operators.folds import DEFAULT_SEEDS, stratified_folds as assign_
 from kappaflow.plans import common as C
 from kappaflow.plans.ingest import enriched_papers
 from kappaflow.plans.profiling import NORM_TITLE_SQL
-from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, with_ctes
+from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, MERGED_ABSTRACTS_CTE, with_ctes
 from kappaflow.sources.papers import accepted_papers
 from kappaflow.sources.vectors import load_unit_vectors
 
@@ -247,3 +247,35 @@ SELECT id, encoder, variant, norm,
 FROM n
 """
 
+
+
+def _compose_sql() -> str:
+    trim = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+    t, a, v, y = "e.title", "e.abstract", "e.venue", "coalesce(CAST(e.year AS VARCHAR), '')"
+    long_ = f"length({a}) > 20"
+    variants = {
+        "title": t,
+        "titabs": trim.format(x=f"{t} || '. ' || {a}"),
+        "titleabs": f"CASE WHEN {long_} THEN {t} || '. ' || {a} ELSE {t} END",
+        "venue_title": f"'venue: ' || {v} || '. ' || {t}",
+        "venue_titabs": trim.format(x=f"'venue: ' || {v} || '. ' || {t} || '. ' || {a}"),
+        "venue_year": (f"'venue: ' || {v} || ' | year: ' || {y} || ' | ' || {t} || '.' "
+                       f"|| CASE WHEN {long_} THEN ' ' || {a} ELSE '' END"),
+    }
+    union = "\nUNION ALL ".join(f"SELECT e.id, '{k}' AS variant, {expr} AS text FROM e" for k, expr in variants.items())
+    return with_ctes(CURRENT_PAPERS_CTE, MERGED_ABSTRACTS_CTE) + f"""
+, e AS (SELECT acc.*, coalesce(ab.abstract, '') AS abstract FROM acc LEFT JOIN ab USING (id))
+{union}
+"""
+
+
+COMPOSE_TEXTS_SQL = _compose_sql()
+
+CHAR_NGRAMS_SQL = with_ctes(CURRENT_PAPERS_CTE) + r"""
+, words AS (SELECT id, ' ' || w || ' ' AS w
+            FROM (SELECT id, unnest(regexp_split_to_array(lower(title), '\s+')) AS w FROM acc) WHERE w <> '')
+, grams AS (SELECT id, substr(w, s, n) AS term
+            FROM (SELECT id, w, n, unnest(range(1, length(w) - n + 2)) AS s FROM words, range(3, 7) r(n)
+                  WHERE n <= length(w)))
+SELECT id, term, CAST(count(*) AS INTEGER) AS tf FROM grams GROUP BY id, term
+"""

@@ -181,3 +181,22 @@ def frontmatter_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("r.n_flagged_class1").cast("bigint").alias("n_flagged_class1"),
         F.when(F.col("r.n_flagged") > 0, F.col("r.n_flagged_class1") / F.col("r.n_flagged")).alias("precision"),
         F.col("n_class1").cast("bigint").alias("n_class1"))
+
+
+FRONTMATTER_RULE_CHECK_SQL = with_ctes(CURRENT_PAPERS_CTE) + r"""
+, f AS (SELECT label,
+  regexp_matches(lower(title), 'proceedings?\s+of\s+the|foreword|preface|\d+(st|nd|rd|th)\s+international\s+(conference|workshop|symposium)|editorial|table\s+of\s+contents') AS broad,
+  CASE WHEN contains(lower(title), 'artificial intelligence in medicine') THEN false
+       WHEN regexp_matches(lower(title), '\d+(st|nd|rd|th)\s+international\s+(conference|workshop|symposium)') THEN true
+       WHEN contains(lower(title), 'proceedings') AND (contains(lower(title), 'workshop') OR contains(lower(title), 'conference')
+            OR contains(lower(title), 'symposium') OR contains(lower(title), 'co-located')) THEN true
+       WHEN contains(lower(title), 'co-located with') THEN true ELSE false END AS strict
+  FROM acc WHERE split = 'train')
+, r AS (SELECT 'broad' AS rule, count(*) FILTER (WHERE broad) AS n_flagged,
+          count(*) FILTER (WHERE broad AND label = 1) AS n_flagged_class1 FROM f
+        UNION ALL SELECT 'strict', count(*) FILTER (WHERE strict), count(*) FILTER (WHERE strict AND label = 1) FROM f)
+SELECT rule, n_flagged, n_flagged_class1,
+  CASE WHEN n_flagged > 0 THEN n_flagged_class1 / n_flagged END AS precision,
+  (SELECT count(*) FROM f WHERE label = 1) AS n_class1
+FROM r
+"""

@@ -13,7 +13,7 @@ from kappaflow.operators.metrics import qwk
 from kappaflow.operators.ranking import approx_quantiles, exact_quantiles, percentile_rank as rank_pct
 from kappaflow.plans import common as C
 from kappaflow.plans.features import papers_with_folds, target_encode
-from kappaflow.plans.sql import CURRENT_PAPERS_CTE, STORED_SCORES_CTE, with_ctes
+from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, STORED_SCORES_CTE, with_ctes
 from kappaflow.sources.scores import is_finite, sanitize
 
 FOLDS_WITH_ALL = [-1, 0, 1, 2, 3, 4]
@@ -363,3 +363,31 @@ SELECT m1.model AS model_a, m2.model AS model_b, coalesce(n, 0) AS n,
 FROM models m1 JOIN models m2 ON m1.model < m2.model LEFT JOIN agg ON agg.model_a = m1.model AND agg.model_b = m2.model
 """
 
+
+
+STANDARDIZE_SCORES_SQL = with_ctes(CURRENT_PAPERS_CTE, STORED_SCORES_CTE, FOLDS_CTE) + """
+, fit AS (
+  SELECT fs.f AS fold, s.model, avg(s.score) AS mu, stddev_pop(s.score) AS sd
+  FROM sanitized s JOIN folds USING (id), (VALUES (-1), (0), (1), (2), (3), (4)) fs(f)
+  WHERE folds.fold <> fs.f GROUP BY fs.f, s.model
+)
+SELECT CAST(fit.fold AS INTEGER) AS fold, s.model, s.id,
+  (s.score - fit.mu) / CASE WHEN fit.sd = 0 THEN 1 ELSE fit.sd END AS z
+FROM sanitized s JOIN fit USING (model)
+"""
+
+
+def _quantile_thresholds_sql() -> str:
+    shares = np.asarray(WINNING_SHARES, dtype=float)
+    qs = np.cumsum(shares / shares.sum())[:4]
+    cut_cols = ", ".join(f"quantile_cont(score, {repr(float(q))}) AS c{k + 1}" for k, q in enumerate(qs))
+    return with_ctes(STORED_SCORES_CTE) + f"""
+, t AS (SELECT model, id, score FROM sanitized WHERE split = 'test')
+, cuts AS (SELECT model, {cut_cols} FROM t GROUP BY model)
+SELECT model, id, CAST(1 + (c1 <= score)::INT + (c2 <= score)::INT + (c3 <= score)::INT + (c4 <= score)::INT AS INTEGER)
+  AS label
+FROM t JOIN cuts USING (model)
+"""
+
+
+QUANTILE_THRESHOLDS_SQL = _quantile_thresholds_sql()

@@ -81,5 +81,37 @@ folds AS (
 """
 
 
+# Current abstract per paper id: (id, abstract, fetched_at, is_text).
+MERGED_ABSTRACTS_CTE = r"""
+ab_keyed AS (
+  SELECT TRY_CAST(regexp_replace(paper_key, '^\s+|\s+$', '', 'g') AS BIGINT) AS id, value_json, fetched_at
+  FROM abstracts
+  WHERE regexp_matches(regexp_replace(paper_key, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+$')
+),
+ab_cur AS (
+  SELECT * FROM ab_keyed WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, value_json DESC) = 1
+),
+ab AS (
+  SELECT id, fetched_at,
+    coalesce(json_valid(value_json) AND json_type(value_json::JSON) = 'VARCHAR', false) AS is_text,
+    CASE WHEN json_valid(value_json) AND json_type(value_json::JSON) = 'VARCHAR'
+         THEN json_extract_string(value_json, '$') ELSE '' END AS abstract
+  FROM ab_cur
+)
+"""
+
+# Word n-grams (1..3) of accepted titles: (id, term, n, tf).
+WORD_GRAMS_CTE = r"""
+toks AS (SELECT id, regexp_extract_all(lower(title), '[\p{L}\p{N}_]{2,}') AS t FROM acc),
+wgrams AS (
+  SELECT id, term, CAST(n AS INTEGER) AS n, CAST(count(*) AS INTEGER) AS tf FROM (
+    SELECT id, n, array_to_string(t[i:i + n - 1], ' ') AS term
+    FROM toks, range(1, 4) r(n), range(1, 1000) s(i) WHERE i + n - 1 <= len(t)
+  ) GROUP BY id, term, n
+)
+"""
+
+
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(c.strip() for c in ctes) + "\n"

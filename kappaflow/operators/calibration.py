@@ -244,4 +244,10 @@ def tune_cuts(df: DataFrame, groups, label: str, score: str, n_classes: int = 5)
     params, hist = search_inputs(df, keys, label, score, n_classes)
     schema = T.StructType([df.schema[k] for k in keys] + _RESULT.fields)
     fn = _search_fn(keys)
+    # The histograms are a few kilobytes but each search costs CPU time: spread
+    # the groups over a fixed number of partitions so that adaptive execution
+    # does not fold them into one task.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hist = hist.repartition(n, *keys)
+    params = params.repartition(n, *keys)
     return hist.groupBy(*keys).cogroup(params.groupBy(*keys)).applyInPandas(fn, schema)

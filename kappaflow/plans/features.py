@@ -13,7 +13,8 @@ from kappaflow.plans import common as C
 from kappaflow.plans.ingest import enriched_papers
 from kappaflow.plans.profiling import NORM_TITLE_SQL
 from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, MERGED_ABSTRACTS_CTE, with_ctes
-from kappaflow.sources.papers import accepted_papers
+from kappaflow.session import stage
+from kappaflow.sources.papers import accepted_papers, with_tv
 from kappaflow.sources.vectors import load_unit_vectors
 
 FOLD_IDS = [0, 1, 2, 3, 4]
@@ -155,8 +156,8 @@ FROM acc, (VALUES (42), (123), (456), (789), (1234)) s(seed) WHERE split = 'trai
 
 
 def papers_with_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted papers (tv-flagged, stored) with the base-seed fold."""
-    return C.with_folds(C.papers_tv(spark, data_dir))
+    """Accepted papers (tv-flagged) with the base-seed fold, stored once per call."""
+    return stage(C.with_folds(with_tv(accepted_papers(spark, data_dir))))
 
 
 def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,12 +59,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def stage(df):
-    """Store an intermediate table reliably in the shared checkpoint folder.
+    """Store an intermediate table as Parquet in the shared checkpoint folder.
 
-    Used where a table feeds several branches of a plan: later stages read the
-    stored blocks instead of recomputing everything before it, a lost
-    executor does not trigger that recomputation either, and the lineage --
-    and with it planning time -- stays short.
+    Used where a table feeds several branches of a plan: later stages read
+    the stored files instead of recomputing everything before it, a lost
+    executor does not trigger that recomputation either, the lineage -- and
+    with it planning time -- stays short, and unlike an RDD checkpoint every
+    reader still gets column pruning and filter pushdown.
     """
-    work_dir(df.sparkSession, "checkpoints")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "staged") + "/" + uuid.uuid4().hex
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -226,16 +226,41 @@ def search_inputs(df: DataFrame, groups, label: str, score: str, n_classes: int
                   F.array(*[F.col("qv")[F.lit(str(q))] for q in s]) for s in SEARCH_STARTS]))
               .withColumn("cands", F.array_sort(F.array_distinct(
                   F.concat("grid", F.flatten("starts")))))
+              .withColumn("extra", F.array_except(F.array_distinct(F.flatten("starts")), F.col("grid")))
               .withColumn("n_classes", F.lit(n_classes))
-              .select(*[F.col(k).alias(k) for k in keys], "grid", "cands", "starts", "n_classes"))
+              .select(*[F.col(k).alias(k) for k in keys], "grid", "cands", "starts", "n_classes",
+                      "lo", "hi", "step", "extra"))
     sc = F.col(score)
-    binned = (df.join(params.select(*keys, "cands"), keys)
-              .withColumn("bin", F.size(F.filter("cands", lambda c: c < sc)))
+    # bin = number of candidates strictly below the score: grid values counted by
+    # arithmetic and checked against the exact grid values, plus the few start
+    # quantiles that are not grid values.
+    binned = (df.join(F.broadcast(params.select(*keys, "lo", "hi", "step", "extra")), keys)
+              .withColumn("bin", _grid_below(sc, F.col("lo"), F.col("hi"), F.col("step"))
+                          + F.size(F.filter("extra", lambda c: c < sc)))
               .groupBy(*keys, "bin", F.col(label).alias("label"))
               .agg(F.count(F.lit(1)).alias("cnt")))
     return params, binned
 
 
+def _grid_below(s: Column, lo: Column, hi: Column, step: Column) -> Column:
+    """Number of grid values (lo + i * step for i < 599, then hi) strictly below ``s``.
+
+    An arithmetic estimate is corrected against the grid values themselves,
+    computed exactly as the grid is, so the count is exact.
+    """
+    last = GRID_SIZE - 1
+
+    def value(i):
+        return F.when(i >= last, hi).otherwise(i.cast("double") * step + lo)
+
+    k = F.least(F.greatest(F.ceil((s - lo) / step), F.lit(0)), F.lit(GRID_SIZE)).cast("int")
+    for _ in range(2):
+        k = (F.when((k > 0) & (value(k - 1) >= s), k - 1)
+             .when((k < GRID_SIZE) & (value(k) < s), k + 1)
+             .otherwise(k))
+    return k
+
+
 def tune_cuts(df: DataFrame, groups, label: str, score: str, n_classes: int = 5) -> DataFrame:
     """Per group: the four cuts (cut1..cut4) of the coordinate search and their QWK."""
     keys = list(groups)

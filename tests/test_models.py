@@ -118,3 +118,20 @@ def test_nearest_matches_brute_force(spark):
         sims = [(-float(v[i] @ v[j]), j) for j in ok]
         expect = [j for _, j in sorted(sims)[:4]]
         assert [nid for _, nid in sorted(got_map[i])] == expect
+
+
+def test_cell_search_recall(spark, data_root):
+    from kappaflow.operators.neighbors import approximate_nearest
+    from kappaflow.plans.vectors import _neighbour_inputs
+    _, q, c = _neighbour_inputs(spark, f"{data_root}/sf0.01", "enc_cite", "titabs")
+    exact = {}
+    for r in nearest(q, c, 10, "self").collect():
+        exact.setdefault(r["id"], set()).add(r["nid"])
+    got = {}
+    rows = approximate_nearest(q, c, 10, probes=4, cell_rows=64).collect()
+    for r in rows:
+        got.setdefault(r["id"], set()).add(r["nid"])
+        assert r["nid"] != r["id"]
+    recall = np.mean([len(got.get(i, set()) & s) / len(s) for i, s in exact.items()])
+    assert recall >= 0.9
+    assert all(len(v) == 10 for v in got.values())

@@ -6,7 +6,7 @@ the sums n, sum x, sum x x', sum y, sum x y over its fitting rows. Spark
 computes those sums once per (group, fold) with one partial aggregation per
 partition (``mapInPandas`` emits one (d+2)^2 block per group and partition,
 summed by a groupBy), and the fitting set of fold f is "all folds minus f".
-Only d x d systems are solved on the driver; their coefficients return as a
+Only d x d systems are solved on the Spark driver; their coefficients return as a
 small table and every row is scored with a native array expression.
 """
 

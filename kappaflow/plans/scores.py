@@ -202,7 +202,7 @@ FROM r, tgt
 
 
 def blend_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(w, label, share): the fixed reference shares blended with the tv shares."""
+    """(w, label, share): the fixed winning-submission shares blended with the tv shares."""
     papers = C.papers_tv(spark, data_dir)
     train_tv = papers.filter((F.col("split") == "train") & F.col("tv"))
     counts = C.label_counts(train_tv)

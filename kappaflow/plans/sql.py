@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Plain SQL (DuckDB dialect) stating what several jobs return.
 
 The jobs themselves are Spark DataFrame plans; these statements are an
 independent, plain-SQL statement of the same results over the raw tables,

@@ -23,6 +23,7 @@ from kappaflow.plans.vectors import (embedding_logistic, embedding_ridge, embedd
                                      knn_weighted, unscaled_embedding_ridge, vector_rows)
 from kappaflow.session import stage
 from kappaflow.sources.runs import load_template
+from kappaflow.sources.writers import materialize, write_csv, write_parquet
 from kappaflow.sources.scores import sanitize
 
 STACK_ALPHAS = [0.3, 0.5, 1.0, 2.0, 5.0, 10.0]
@@ -131,16 +132,21 @@ def multiseed_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+def seed_qwk(per_seed: DataFrame, rows: DataFrame) -> DataFrame:
+    """(alpha, seed, subset, cut1..cut4, qwk): tuned QWK of each seed's out-of-fold score."""
+    tr = per_seed.filter(F.col("split") == "train").join(rows.select("id", "label", "tv"), "id")
+    both = (tr.withColumn("subset", F.lit("all"))
+            .unionByName(tr.filter("tv").withColumn("subset", F.lit("tv"))))
+    return tune_cuts(both.select("alpha", "seed", "subset", "label", "score"),
+                     ["alpha", "seed", "subset"], "label", "score")
+
+
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """(alpha, subset, mean_qwk, sd_qwk, min_qwk, max_qwk) of per-seed tuned QWK."""
     papers = C.papers_tv(spark, data_dir)
     rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
     per_seed = stage(seed_scores(rows, len(models)))
-    tr = per_seed.filter(F.col("split") == "train").join(rows.select("id", "label", "tv"), "id")
-    both = (tr.withColumn("subset", F.lit("all"))
-            .unionByName(tr.filter("tv").withColumn("subset", F.lit("tv"))))
-    tuned = tune_cuts(both.select("alpha", "seed", "subset", "label", "score"),
-                      ["alpha", "seed", "subset"], "label", "score")
+    tuned = seed_qwk(per_seed, rows)
     return tuned.groupBy("alpha", "subset").agg(
         F.avg("qwk").alias("mean_qwk"), F.stddev_pop("qwk").alias("sd_qwk"),
         F.min("qwk").alias("min_qwk"), F.max("qwk").alias("max_qwk"))
@@ -195,28 +201,72 @@ def boosted_trees_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 BASE_PAIRS = [("enc_sci", "title"), ("enc_gen", "title"), ("enc_sci", "titabs")]
 
 
-def base_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(model, id, split, score) of the first-stage base models."""
-    papers = papers_with_folds(spark, data_dir)
-    te = target_encode(spark, data_dir)
-    knn = knn_label_mean(spark, data_dir)
-    parts = [
-        embedding_ridge(spark, data_dir, BASE_PAIRS),
-        embedding_logistic(spark, data_dir, BASE_PAIRS),
-        tfidf_logistic(spark, data_dir),
-        te.select(F.lit("te_venue").alias("model"), "id", "split", F.col("te_venue").alias("score")),
-        te.select(F.lit("te_venue_year").alias("model"), "id", "split", F.col("te_venue_year").alias("score")),
-        papers.select(F.lit("frontmatter").alias("model"), "id", "split",
-                      frontmatter_strict(F.col("title")).cast("double").alias("score")),
-        knn.select(F.lit("knn10").alias("model"), "id", "split", F.col("knn10").alias("score")),
-        knn.select(F.lit("knn25").alias("model"), "id", "split", F.col("knn25").alias("score")),
-    ]
+def base_model_parts(spark: SparkSession, data_dir: str) -> dict:
+    """Named producers of the first-stage base scores, each (model, id, split, score)."""
+
+    def te(col):
+        return lambda: target_encode(spark, data_dir).select(
+            F.lit(col).alias("model"), "id", "split", F.col(col).alias("score"))
+
+    def knn():
+        k = knn_label_mean(spark, data_dir)
+        return (k.select(F.lit("knn10").alias("model"), "id", "split", F.col("knn10").alias("score"))
+                .unionByName(k.select(F.lit("knn25").alias("model"), "id", "split",
+                                      F.col("knn25").alias("score"))))
+
+    def frontmatter():
+        return papers_with_folds(spark, data_dir).select(
+            F.lit("frontmatter").alias("model"), "id", "split",
+            frontmatter_strict(F.col("title")).cast("double").alias("score"))
+
+    return {
+        "embedding_ridge": lambda: embedding_ridge(spark, data_dir, BASE_PAIRS),
+        "embedding_logistic": lambda: embedding_logistic(spark, data_dir, BASE_PAIRS),
+        "title_tfidf_lrev": lambda: tfidf_logistic(spark, data_dir),
+        "te_venue": te("te_venue"),
+        "te_venue_year": te("te_venue_year"),
+        "frontmatter": frontmatter,
+        "knn": knn,
+    }
+
+
+def _union(parts):
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def base_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, id, split, score) of the first-stage base models."""
+    return _union([make() for make in base_model_parts(spark, data_dir).values()])
+
+
+def base_score_coverage(table: DataFrame, template: DataFrame) -> DataFrame:
+    """(model, n_template, n_scored, n_missing): template ids scored by each base model."""
+    n_tmpl = template.agg(F.count(F.lit(1)).alias("n_template")).withColumn("__k", F.lit(0))
+    have = (table.select("model", "id").join(template.select("id"), "id", "left_semi")
+            .groupBy("model").agg(F.count(F.lit(1)).alias("n_scored")))
+    models = table.select("model").distinct()
+    return (models.join(have, "model", "left").withColumn("__k", F.lit(0)).join(F.broadcast(n_tmpl), "__k")
+            .select("model", "n_template", F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
+                    (F.col("n_template") - F.coalesce("n_scored", F.lit(0))).alias("n_missing")))
+
+
+def run_base_model_scores(spark: SparkSession, data_dir: str, out_dir: str, only=None) -> DataFrame:
+    """Store each base-score part under ``out_dir/<part>`` (partitioned by model),
+    reusing parts whose stored output is complete, and write the template
+    coverage of every model to ``out_dir/_coverage`` (stacking counts a missing
+    score as 0). Returns the stored base-score table."""
+    parts = base_model_parts(spark, data_dir)
+    names = [n for n in parts if only is None or n in only]
+    stored = [materialize(spark, parts[n](), f"{out_dir}/{n}", reuse=True, partition_by=["model"])
+              .select("model", "id", "split", "score") for n in names]
+    table = _union(stored)
+    write_parquet(base_score_coverage(table, load_template(spark, data_dir)), f"{out_dir}/_coverage")
+    return table
+
+
 STAGE2_PAIRS = [("enc_sci", "titabs"), ("enc_gen", "titabs")]
 
 
@@ -251,16 +301,50 @@ def stage2_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_stack_scores(rows, papers, len(models), 1.0)
 
 
-def rebuild_stack_submission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(line_no, id, label): full stack rebuilt from all inputs, calibrated and overridden."""
+def _rebuild_scores(spark: SparkSession, data_dir: str, base: DataFrame, tfidf: DataFrame):
     papers = papers_with_folds(spark, data_dir)
-    base = base_model_scores(spark, data_dir).select("model", "id", "score")
-    tfidf = tfidf_ridge_scores(papers, TFIDF_RIDGE_PRESETS).select("model", "id", "score")
     stored = C.stored(spark, data_dir).select("model", "id", "score")
-    scores = stage(base.unionByName(tfidf).unionByName(stored))
+    scores = stage(base.select("model", "id", "score").unionByName(tfidf.select("model", "id", "score"))
+                   .unionByName(stored))
     rows, models = wide_features(scores, papers)
-    result, _, _ = multiseed_from_rows(rows, len(models))
+    result, tuned, per_seed = multiseed_from_rows(rows, len(models))
     test = result.filter(F.col("split") != "train").select("id", F.round("score", 9).alias("score"))
     tmpl = C.scored_template(load_template(spark, data_dir), test)
-    return calibrated_template(tmpl, papers, C.tv_target(papers)).orderBy("line_no")
+    labels = calibrated_template(tmpl, papers, C.tv_target(papers))
+    return papers, rows, result, tuned, per_seed, labels
+
 
+def rebuild_stack_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_no, id, label): full stack rebuilt from all inputs, calibrated and overridden."""
+    papers = papers_with_folds(spark, data_dir)
+    base = base_model_scores(spark, data_dir)
+    tfidf = tfidf_ridge_scores(papers, TFIDF_RIDGE_PRESETS)
+    return _rebuild_scores(spark, data_dir, base, tfidf)[5].orderBy("line_no")
+
+
+def run_rebuild_stack_submission(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """The full rebuild as a restartable job writing every intermediate result.
+
+    Stores the base scores per part and the TF-IDF ridge scores (both reused
+    on a rerun when complete), the tuned QWK per alpha and seed, the chosen
+    alpha with its cuts, the stacked scores, and the submission CSV in
+    template order with its checks against the template.
+    """
+    from kappaflow.plans.submissions import submission_checks
+
+    papers = papers_with_folds(spark, data_dir)
+    base = run_base_model_scores(spark, data_dir, f"{out_dir}/base_scores")
+    tfidf = materialize(spark, tfidf_ridge_scores(papers, TFIDF_RIDGE_PRESETS), f"{out_dir}/tfidf_ridge",
+                        reuse=True, partition_by=["model"])
+    _, rows, result, tuned, per_seed, labels = _rebuild_scores(spark, data_dir, base, tfidf)
+    write_parquet(seed_qwk(per_seed, rows), f"{out_dir}/seed_qwk")
+    chosen = result.select("alpha").first()["alpha"]
+    write_parquet(tuned.filter(F.col("alpha") == chosen), f"{out_dir}/stack_params")
+    write_parquet(result, f"{out_dir}/stack_scores")
+    labels = labels.persist()
+    write_csv(labels.orderBy("line_no").select("id", F.col("label").alias("Label")), f"{out_dir}/submission_csv")
+    checks = submission_checks(labels, load_template(spark, data_dir))
+    write_parquet(checks, f"{out_dir}/checks")
+    out = {"alpha": chosen, "checks": checks.first().asDict()}
+    labels.unpersist()
+    return out

@@ -135,3 +135,15 @@ def test_cell_search_recall(spark, data_root):
     recall = np.mean([len(got.get(i, set()) & s) / len(s) for i, s in exact.items()])
     assert recall >= 0.9
     assert all(len(v) == 10 for v in got.values())
+
+
+def test_base_scores_are_stored_and_reused(spark, data_root):
+    import tempfile
+    from kappaflow.plans.stacking import run_base_model_scores
+    out = tempfile.mkdtemp(prefix="base-scores-")
+    parts = ["te_venue", "te_venue_year", "frontmatter"]
+    first = run_base_model_scores(spark, f"{data_root}/sf0.001", out, only=parts)
+    rows1 = sorted(tuple(r) for r in first.collect())
+    again = run_base_model_scores(spark, f"{data_root}/sf0.001", out, only=parts)
+    assert sorted(tuple(r) for r in again.collect()) == rows1
+    assert {r[0] for r in rows1} == set(parts)

@@ -348,3 +348,32 @@ def run_rebuild_stack_submission(spark: SparkSession, data_dir: str, out_dir: st
     out = {"alpha": chosen, "checks": checks.first().asDict()}
     labels.unpersist()
     return out
+
+
+def run_multiseed_stack(spark: SparkSession, data_dir: str, out_dir: str) -> float:
+    """Stack the stored scores and write tuned QWK per alpha and seed, the chosen
+    alpha with its cuts, and the stacked scores. Returns the chosen alpha."""
+    papers = C.papers_tv(spark, data_dir)
+    rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
+    result, tuned, per_seed = multiseed_from_rows(rows, len(models))
+    write_parquet(seed_qwk(per_seed, rows), f"{out_dir}/seed_qwk")
+    chosen = result.select("alpha").first()["alpha"]
+    write_parquet(tuned.filter(F.col("alpha") == chosen), f"{out_dir}/stack_params")
+    write_parquet(result, f"{out_dir}/stack_scores")
+    return chosen
+
+
+def run_stage2_stack(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Store the ten second-stage base scores (reused when complete), the stacked
+    score, and the tuned out-of-fold QWK of every base score; returns the latter."""
+    papers = papers_with_folds(spark, data_dir)
+    base = materialize(spark, stage2_base_scores(spark, data_dir), f"{out_dir}/base_scores",
+                       reuse=True, partition_by=["model"]).select("model", "id", "split", "score")
+    rows, models = wide_features(base.select("model", "id", "score"), papers)
+    write_parquet(ridge_stack_scores(rows, papers, len(models), 1.0), f"{out_dir}/stack_scores")
+    train = (base.filter(F.col("split") == "train")
+             .join(papers.select("id", "label", "tv"), "id")
+             .select("model", "label", F.coalesce(sanitize(F.col("score")), F.lit(0.0)).alias("score")))
+    report = tune_cuts(train, ["model"], "label", "score")
+    write_parquet(report, f"{out_dir}/base_qwk")
+    return report

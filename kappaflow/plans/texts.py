@@ -83,3 +83,11 @@ def score_texts(spark: SparkSession, data_dir: str, variant: str = "venue_year")
     per_seed = seed_scores(rows, HASH_DIM, alphas=[1.0], seeds=TEXT_SEEDS)
     return (per_seed.groupBy("id", "split").agg(F.avg("score").alias("score"))
             .select(F.lit(f"text_{variant}_ridge").alias("model"), "id", "split", "score"))
+
+
+def run_embed_texts(spark: SparkSession, data_dir: str, out_path: str, factory=None,
+                    encoder_name: str = "enc_hash") -> DataFrame:
+    """Store the encoded texts (partitioned by variant); a complete stored copy is reused."""
+    from kappaflow.sources.writers import materialize
+    return materialize(spark, embed_texts(spark, data_dir, factory, encoder_name), out_path,
+                       reuse=True, partition_by=["variant"])

@@ -38,17 +38,16 @@ def topic_mixtures(model, data: DataFrame) -> DataFrame:
 def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """(topic, label, n): papers per dominant topic and relevance label, zero-filled."""
     model, _, data = fit_topics(spark, data_dir)
-    mix = topic_mixtures(model, data)
-    grid = spark.createDataFrame([(t, c) for t in range(1, N_TOPICS + 1) for c in range(1, 6)],
-                                 "topic int, label int")
-    counts = mix.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n"))
-    return (grid.join(counts, ["topic", "label"], "left")
-            .select("topic", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+    return topic_report_from(spark, topic_mixtures(model, data))
 
 
 def topic_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """(topic, rank, term, weight): the n heaviest words of each topic."""
     model, vocab, _ = fit_topics(spark, data_dir)
+    return topic_terms_from(spark, model, vocab, n)
+
+
+def topic_terms_from(spark: SparkSession, model, vocab, n: int = 10) -> DataFrame:
     desc = model.describeTopics(max(n * 2, n))
     vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
     exploded = desc.select((F.col("topic") + 1).cast("int").alias("topic"),
@@ -59,3 +58,22 @@ def topic_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return (exploded.join(vocab_df, "idx").withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight"))
+
+
+def run_topics(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Fit the topics once; store each paper's mixture, the report and the top terms."""
+    model, vocab, data = fit_topics(spark, data_dir)
+    mix = topic_mixtures(model, data)
+    mix.write.mode("overwrite").parquet(f"{out_dir}/mixtures")
+    report = topic_report_from(spark, mix)
+    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    topic_terms_from(spark, model, vocab).write.mode("overwrite").parquet(f"{out_dir}/terms")
+    return report
+
+
+def topic_report_from(spark: SparkSession, mix: DataFrame) -> DataFrame:
+    grid = spark.createDataFrame([(t, c) for t in range(1, N_TOPICS + 1) for c in range(1, 6)],
+                                 "topic int, label int")
+    counts = mix.groupBy("topic", "label").agg(F.count(F.lit(1)).alias("n"))
+    return (grid.join(counts, ["topic", "label"], "left")
+            .select("topic", "label", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kappaflow.functions.text import frontmatter_strict
 from kappaflow.operators.calibration import tune_cuts
 from kappaflow.operators.folds import DEFAULT_SEEDS, stratified_folds
+from kappaflow.operators.validation import compare_keyed
 from kappaflow.operators.linear import (coefficient_table, dot_score, fold_complements, gram_sums,
                                         ridge_from_gram)
 from kappaflow.plans import common as C
@@ -341,11 +342,16 @@ def run_rebuild_stack_submission(spark: SparkSession, data_dir: str, out_dir: st
     chosen = result.select("alpha").first()["alpha"]
     write_parquet(tuned.filter(F.col("alpha") == chosen), f"{out_dir}/stack_params")
     write_parquet(result, f"{out_dir}/stack_scores")
+    # The stored scores must equal the ones just computed (ids, split, alpha, score).
+    artifact = compare_keyed(spark.read.parquet(f"{out_dir}/stack_scores"), result, ["id"],
+                             ["split", "alpha", "score"])
+    write_parquet(artifact, f"{out_dir}/artifact_check")
     labels = labels.persist()
     write_csv(labels.orderBy("line_no").select("id", F.col("label").alias("Label")), f"{out_dir}/submission_csv")
     checks = submission_checks(labels, load_template(spark, data_dir))
     write_parquet(checks, f"{out_dir}/checks")
-    out = {"alpha": chosen, "checks": checks.first().asDict()}
+    out = {"alpha": chosen, "checks": checks.first().asDict(),
+           "artifact": spark.read.parquet(f"{out_dir}/artifact_check").first().asDict()}
     labels.unpersist()
     return out
 

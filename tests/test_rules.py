@@ -164,3 +164,14 @@ def test_rank_calibration_laws(spark):
     assert all(len(v) == 1 for v in by_score.values())
     ordered = [next(iter(by_score[s])) for s in sorted(by_score)]
     assert ordered == sorted(ordered)
+
+
+def test_compare_keyed(spark):
+    from kappaflow.operators.validation import compare_keyed
+    saved = spark.createDataFrame([(1, 1, None), (2, 2, 0.5), (3, 3, 1.0)], "id int, label int, s double")
+    fresh = spark.createDataFrame([(1, 1, None), (2, 3, 0.5), (4, 1, 1.0)], "id int, label int, s double")
+    r = compare_keyed(saved, fresh, ["id"], ["label", "s"]).first()
+    assert (r["n_saved"], r["n_fresh"], r["only_saved"], r["only_fresh"]) == (3, 3, 1, 1)
+    assert (r["diff_label"], r["diff_s"], r["passed"]) == (1, 0, False)
+    same = compare_keyed(saved, saved, ["id"], ["label", "s"]).first()
+    assert same["passed"]

@@ -114,3 +114,27 @@ def test_grid_binning_is_exact(spark):
     garr = np.array(grid)
     for r in got:
         assert r["k"] == int((garr < r["s"]).sum())
+
+
+def test_sweep_tv_q_is_the_shipped_rule_and_files_keep_order(spark, data_root, tmp_path):
+    import glob
+
+    import pandas as pd
+
+    from kappaflow.plans import submissions
+    data_dir = f"{data_root}/sf0.001"
+    sweep = submissions.calibration_sweep(spark, data_dir)
+    rows = sweep.collect()
+    n_tmpl = spark.read.parquet(f"{data_dir}/submission_template.parquet").count()
+    by = {}
+    for r in rows:
+        by.setdefault(r["strategy"], []).append(r)
+    assert sorted(by) == sorted(submissions.STRATEGIES)
+    assert all(len(v) == n_tmpl and all(1 <= r["label"] <= 5 for r in v) for v in by.values())
+    shipped = {r["line_no"]: r["label"] for r in submissions.mean_ft_submission(spark, data_dir).collect()}
+    assert {r["line_no"]: r["label"] for r in by["tv_q"]} == shipped
+    submissions.write_sweep(sweep, str(tmp_path / "sweep"))
+    files = sorted(glob.glob(str(tmp_path / "sweep" / "strategy=tv_q" / "part-*.csv")))
+    written = pd.concat([pd.read_csv(f) for f in files])
+    expected = [r["id"] for r in sorted(by["tv_q"], key=lambda r: r["line_no"])]
+    assert list(written["id"]) == expected

@@ -67,7 +67,7 @@ def counts_target(counts: DataFrame, label: str = "label", n: str = "n", classes
 
 
 def rank_calibrate(df: DataFrame, groups, score: str, target: DataFrame | list,
-                   classes: int = 5, buckets: int = 64) -> DataFrame:
+                   classes: int = 5, buckets: int = 256) -> DataFrame:
     """Label rows by rank r = (below + (ties + 1) / 2) / n within each group.
 
     label = min(classes, 1 + number of k < classes with cumulative share <= r).

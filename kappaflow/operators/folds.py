@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DEFAULT_SEEDS = [42, 123, 456, 789, 1234]
 BASE_SEED = 42
 K = 5
-HASH_BUCKETS = 256
+HASH_BUCKETS = 4096
 
 
 def stratified_folds(train: DataFrame, seeds=None, k: int = K, label: str = "label",
@@ -26,9 +26,10 @@ def stratified_folds(train: DataFrame, seeds=None, k: int = K, label: str = "lab
             .withColumn("seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
             .withColumn("h", F.md5(F.concat(F.col("seed").cast("string"), F.lit(":"),
                                             F.col("id").cast("string"))))
-            # The first two hex digits give 256 equal hash ranges.
-            .withColumn("bucket", F.floor(F.conv(F.substring("h", 1, 2), 16, 10).cast("int")
-                                          * buckets / 256).cast("int")))
+            # The first four hex digits give 65,536 equal hash ranges, grouped
+            # into ``buckets`` consecutive ranges (order-preserving).
+            .withColumn("bucket", F.floor(F.conv(F.substring("h", 1, 4), 16, 10).cast("bigint")
+                                          * buckets / 65536).cast("int")))
     keys = ["seed", label]
     totals = rows.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("bcnt"))
     w_off = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kappaflow.session import stage
 
 _G = "__g"
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 256
 
 
 def _keys(groups):

@@ -383,3 +383,14 @@ def run_stage2_stack(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     report = tune_cuts(train, ["model"], "label", "score")
     write_parquet(report, f"{out_dir}/base_qwk")
     return report
+
+
+def stack_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(alpha, seed, subset, cut1..cut4, qwk, chosen): tuned QWK of every alpha and
+    seed of the multi-seed stack over the stored scores, and which alpha is chosen
+    (highest tuned QWK of the seed-averaged score on tv rows, earlier alpha on ties)."""
+    papers = C.papers_tv(spark, data_dir)
+    rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
+    result, _, per_seed = multiseed_from_rows(rows, len(models))
+    chosen = result.select("alpha").first()["alpha"]
+    return seed_qwk(per_seed, rows).withColumn("chosen", F.col("alpha") == F.lit(chosen))

@@ -147,3 +147,33 @@ def test_base_scores_are_stored_and_reused(spark, data_root):
     again = run_base_model_scores(spark, f"{data_root}/sf0.001", out, only=parts)
     assert sorted(tuple(r) for r in again.collect()) == rows1
     assert {r[0] for r in rows1} == set(parts)
+
+
+def test_ridge_stack_matches_numpy(spark, data_root):
+    from kappaflow.plans import scores as S
+    from kappaflow.plans.features import papers_with_folds
+    from kappaflow.plans.stacking import ridge_stack
+    data_dir = f"{data_root}/sf0.01"
+    grid = S.score_matrix(spark, data_dir).collect()
+    papers = {r["id"]: r for r in papers_with_folds(spark, data_dir).collect()}
+    models = sorted({r["model"] for r in grid})
+    feats = {}
+    for r in grid:
+        feats.setdefault(r["id"], np.zeros(len(models)))[models.index(r["model"])] = r["score"] or 0.0
+    ids = [i for i in feats if i in papers]
+    train = [i for i in ids if papers[i]["split"] == "train"]
+    x_tr = np.array([feats[i] for i in train])
+    y_tr = np.array([papers[i]["label"] for i in train], dtype=float)
+    f_tr = np.array([papers[i]["fold"] for i in train])
+    expected = {}
+    for f in range(5):
+        w, b = np_ridge(x_tr[f_tr != f], y_tr[f_tr != f], 1.0, False)
+        for i in np.array(train)[f_tr == f]:
+            expected[int(i)] = feats[i] @ w + b
+    w, b = np_ridge(x_tr, y_tr, 1.0, False)
+    for i in ids:
+        if papers[i]["split"] != "train":
+            expected[int(i)] = feats[i] @ w + b
+    got = {r["id"]: r["score"] for r in ridge_stack(spark, data_dir).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[i] - expected[i]) for i in got) < 1e-6

@@ -177,3 +177,29 @@ def test_ridge_stack_matches_numpy(spark, data_root):
     got = {r["id"]: r["score"] for r in ridge_stack(spark, data_dir).collect()}
     assert set(got) == set(expected)
     assert max(abs(got[i] - expected[i]) for i in got) < 1e-6
+
+
+def test_embedding_ridge_matches_numpy(spark, data_root):
+    from kappaflow.plans.features import papers_with_folds
+    from kappaflow.plans.vectors import embedding_ridge
+    from kappaflow.sources.vectors import load_unit_vectors
+    data_dir = f"{data_root}/sf0.01"
+    pair = [("enc_sci", "title")]
+    vecs = {r["id"]: np.array(r["unit"]) for r in load_unit_vectors(spark, data_dir, "enc_sci", "title").collect()}
+    papers = {r["id"]: r for r in papers_with_folds(spark, data_dir).collect()}
+    ids = [i for i in vecs if i in papers]
+    train = [i for i in ids if papers[i]["split"] == "train"]
+    x = np.array([vecs[i] for i in train])
+    y = np.array([papers[i]["label"] for i in train], dtype=float)
+    f = np.array([papers[i]["fold"] for i in train])
+    fits = [np_ridge(x[f != k], y[f != k], 10.0, True) for k in range(5)]
+    expected = {}
+    for i in ids:
+        if papers[i]["split"] == "train":
+            w, b = fits[papers[i]["fold"]]
+            expected[i] = vecs[i] @ w + b
+        else:
+            expected[i] = np.mean([vecs[i] @ w + b for w, b in fits])
+    got = {r["id"]: r["score"] for r in embedding_ridge(spark, data_dir, pair).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[i] - expected[i]) for i in got) < 1e-6

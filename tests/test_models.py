@@ -203,3 +203,33 @@ def test_embedding_ridge_matches_numpy(spark, data_root):
     got = {r["id"]: r["score"] for r in embedding_ridge(spark, data_dir, pair).collect()}
     assert set(got) == set(expected)
     assert max(abs(got[i] - expected[i]) for i in got) < 1e-6
+
+
+def test_tfidf_word_ridge_close_to_numpy(spark, data_root):
+    from kappaflow.plans.features import papers_with_folds
+    from kappaflow.plans.text_models import tfidf_ridge_scores, tfidf_vectors
+    data_dir = f"{data_root}/sf0.001"
+    papers = papers_with_folds(spark, data_dir)
+    prow = {r["id"]: r for r in papers.collect()}
+    weights = tfidf_vectors(spark, data_dir).filter("fold >= 0").collect()
+    per_fold = {}
+    for r in weights:
+        per_fold.setdefault(r["fold"], {}).setdefault(r["id"], {})
+        if r["term"] is not None:
+            per_fold[r["fold"]][r["id"]][r["term"]] = r["weight"]
+    expected = {}
+    for f, docs in per_fold.items():
+        terms = sorted({t for d in docs.values() for t in d})
+        ids = sorted(docs)
+        x = np.array([[docs[i].get(t, 0.0) for t in terms] for i in ids])
+        fit = [k for k, i in enumerate(ids) if prow[i]["split"] == "train" and prow[i]["fold"] != f]
+        y = np.array([prow[ids[k]]["label"] for k in fit], dtype=float)
+        w, b = np_ridge(x[fit], y, 3.0, False)
+        for k, i in enumerate(ids):
+            if prow[i]["split"] != "train" or prow[i]["fold"] == f:
+                expected.setdefault(i, []).append(float(x[k] @ w + b))
+    expected = {i: np.mean(v) for i, v in expected.items()}
+    got = {r["id"]: r["score"] for r in tfidf_ridge_scores(
+        papers, {"tfidf_word_a3.0": [("word", 1, 3, 2, 50000)]}).collect()}
+    assert set(got) == set(expected)
+    assert max(abs(got[i] - expected[i]) for i in got) < 1e-2

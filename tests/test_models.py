@@ -233,3 +233,28 @@ def test_tfidf_word_ridge_close_to_numpy(spark, data_root):
         papers, {"tfidf_word_a3.0": [("word", 1, 3, 2, 50000)]}).collect()}
     assert set(got) == set(expected)
     assert max(abs(got[i] - expected[i]) for i in got) < 1e-2
+
+
+def test_logistic_head_is_stationary(spark):
+    from kappaflow.plans.vectors import fit_logistic
+    rng = np.random.default_rng(9)
+    n, d = 300, 4
+    x = rng.normal(size=(n, d))
+    y = np.clip(np.round(2.5 + x[:, 0] + 0.5 * rng.normal(size=n)), 1, 5).astype(int)
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i])) for i in range(n)], "x array<double>, label int")
+    df = df.withColumn("features", array_to_vector("x"))
+    model = fit_logistic(df, "features", 2.0, True, 500)
+    W = model.coefficientMatrix.toArray()          # classes x d, classes 1..5 as 0..4
+    b = model.interceptVector.toArray()
+    counts = np.bincount(y - 1, minlength=5)
+    wts = n / (5 * counts[y - 1])
+    z = x @ W.T + b
+    p = np.exp(z - z.max(axis=1, keepdims=True))
+    p /= p.sum(axis=1, keepdims=True)
+    onehot = np.eye(5)[y - 1]
+    resid = (p - onehot) * wts[:, None]
+    grad_w = W + 2.0 * resid.T @ x
+    grad_b = 2.0 * resid.sum(axis=0)
+    scale = 2.0 * np.abs(wts[:, None] * x).sum()
+    assert np.abs(grad_w).max() / scale < 1e-4
+    assert np.abs(grad_b).max() / scale < 1e-4

@@ -138,3 +138,23 @@ def test_sweep_tv_q_is_the_shipped_rule_and_files_keep_order(spark, data_root, t
     written = pd.concat([pd.read_csv(f) for f in files])
     expected = [r["id"] for r in sorted(by["tv_q"], key=lambda r: r["line_no"])]
     assert list(written["id"]) == expected
+
+
+def test_out_of_fold_score_ignores_own_label(spark):
+    from kappaflow.plans.vectors import fold_ridge
+    rng = np.random.default_rng(12)
+    # Made-up rows: 3-dimensional vectors, folds 0..4, labels 1..5, two test rows.
+    base = [(int(i), "e", "v", rng.normal(size=3).tolist(), "train", int(rng.integers(1, 6)), int(i % 5))
+            for i in range(60)]
+    base += [(100, "e", "v", [0.1, 0.2, 0.3], "public", None, None),
+             (101, "e", "v", [0.3, -0.2, 0.1], "private", None, None)]
+    schema = "id bigint, encoder string, variant string, unit array<double>, split string, label int, fold int"
+
+    def scores(label_of_7):
+        rows = [(i, e, v, u, s, (label_of_7 if i == 7 else lab), f) for i, e, v, u, s, lab, f in base]
+        out = fold_ridge(spark.createDataFrame(rows, schema), ["encoder", "variant"], 10.0, True, 3)
+        return {r["id"]: r["score"] for r in out.collect()}
+
+    a, b = scores(1), scores(5)
+    assert a[7] == pytest.approx(b[7], abs=1e-12)
+    assert a[100] != pytest.approx(b[100], abs=1e-12)   # test rows use every fold model

@@ -258,3 +258,23 @@ def test_logistic_head_is_stationary(spark):
     scale = 2.0 * np.abs(wts[:, None] * x).sum()
     assert np.abs(grad_w).max() / scale < 1e-4
     assert np.abs(grad_b).max() / scale < 1e-4
+
+
+def test_embedding_svd_matches_numpy(spark, data_root):
+    from kappaflow.plans.features import papers_with_folds
+    from kappaflow.plans.vectors import embedding_svd
+    from kappaflow.sources.vectors import load_unit_vectors
+    data_dir = f"{data_root}/sf0.01"
+    vecs = {r["id"]: np.array(r["unit"]) for r in load_unit_vectors(spark, data_dir, "enc_gen", "titabs").collect()}
+    papers = {r["id"]: r["split"] for r in papers_with_folds(spark, data_dir).collect()}
+    train = np.array([vecs[i] for i in sorted(vecs) if papers.get(i) == "train"])
+    _, s, vt = np.linalg.svd(train, full_matrices=False)
+    v = vt.T[:, :8]
+    for j in range(v.shape[1]):
+        i = int(np.argmax(np.abs(v[:, j])))
+        if v[i, j] < 0:
+            v[:, j] = -v[:, j]
+    got = {(r["id"], r["component"]): r["value"] for r in embedding_svd(spark, data_dir).collect()}
+    for i in [k for k in sorted(vecs) if k in papers][:50]:
+        for j in range(8):
+            assert got[(i, j + 1)] == pytest.approx(float(vecs[i] @ v[:, j]), abs=1e-6)

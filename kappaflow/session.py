@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,14 +41,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for materialized tables and streaming checkpoints.
 
     It lives under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``). Only when the session names none, as in local
-    tests, a fresh folder is created and registered as the checkpoint folder.
+    (``spark.checkpoint.dir``). Only a session on a single machine may name
+    none: a fresh folder is then created and registered as the checkpoint folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         base = jdir.get() if jdir.isDefined() else None
     if not base:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="kappaflow-")
         spark.sparkContext.setCheckpointDir(base)
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
@@ -58,16 +61,19 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def stage(df):
+def stage(df, *partition_by: str):
     """Store an intermediate table as Parquet in the shared checkpoint folder.
 
     Used where a table feeds several branches of a plan: later stages read
     the stored files instead of recomputing everything before it, a lost
     executor does not trigger that recomputation either, the lineage -- and
     with it planning time -- stays short, and unlike an RDD checkpoint every
-    reader still gets column pruning and filter pushdown.
+    reader still gets column pruning and filter pushdown. The table goes when
+    the application ends.
     """
     spark = df.sparkSession
     path = work_dir(spark, "staged") + "/" + uuid.uuid4().hex
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    df.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

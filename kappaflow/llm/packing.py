@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,33 +30,63 @@ NODES = 5000
 RANK_CELLS = 256
 
 
+#: ASCII marks that a tokenizer parts from the letter or digit before them; the apostrophe is no such mark.
+_MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b != 39)
+
+
 class TokenBytes(dict):
-    """Ids of each blank-separated chunk as little-endian 32-bit numbers, kept for the latest million chunks."""
+    """Ids of each blank-separated chunk as little-endian 32-bit numbers.
+
+    The latest million different words stay known, and half a million chunks with marks behind the word.
+    """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer = tokenizer
+        self.tokenizer, self.words = tokenizer, {}
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= 1_000_000:
+        if len(self) >= 500_000:
             self.clear()
-        ids = self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-        value = self[chunk] = np.array(ids, "<u4").tobytes()
+        word = chunk.rstrip(_MARKS)
+        # Letters before a mark are complete; anything else may belong together with it.
+        if word and word != chunk and word.decode()[-1].isalpha() and b"<|" not in chunk:
+            value = self[chunk] = self.encoded(word) + self.encoded(chunk[len(word):])
+            return value
+        return self.encoded(chunk)
+
+    def encoded(self, word: bytes) -> bytes:
+        value = self.words.get(word)
+        if value is None:
+            if len(self.words) >= 1_000_000:
+                self.words.clear()
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            value = self.words[word] = array("I", ids).tobytes()
         return value
 
+    def of(self, text: bytes) -> bytes:
+        """Ids of a whole text. Special tokens are written in lower case; texts that may hold some stay as they are."""
+        text, words = text if b"<|" in text else text.lower(), self.words
+        return b"".join([words.get(x) or self[x] for x in text.split()])
+
+
+@lru_cache(maxsize=1)
+def token_bytes(tokenizer_json: str) -> TokenBytes:
+    """One per Python worker, so that later tasks know the words of earlier ones."""
+    from tokenizers import Tokenizer
+    return TokenBytes(Tokenizer.from_str(tokenizer_json))
+
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int) -> DataFrame:
     """Tokenize whole texts, append ``end_id`` and cut what exceeds ``capacity`` tokens.
 
-    The tokenizer must drop white space, so that chunks between blanks can be encoded on their own.
+    The tokenizer must drop white space and case, so that chunks between blanks can be encoded on their own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-        known, end = TokenBytes(Tokenizer.from_str(tokenizer_json)), np.array([end_id], "<u4").tobytes()
+        known, end = token_bytes(tokenizer_json), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join(map(known.__getitem__, (text.as_py() or b"").split())) + end
+                ids = known.of(text.as_py() or b"") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     out.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -15,7 +15,7 @@ from kappaflow.llm import license_scan, mixing, packing, quality, sharding, tool
 
 def odd_texts():
     rng = random.Random(4)
-    return [None, "", "  \n", "A", "É ü x   y", "it's 12 o'clock!!", "<|endoftext|> plain", "word " * 9000, "á é", "Same text", "Same text",
+    return [None, "", "  \n", "A", "É ü x   y", "it's 12 o'clock!!", "<|endoftext|> plain", "<|ENDOFTEXT|> it's, É... don't!? a', b'. 3.5, x\u0301, =\u0338= \u2026, (a)b.", "word " * 9000, "á é", "Same text", "Same text",
             *(" ".join(rng.choices(["One", "two,", "three3", "vier", "çinq"], k=rng.randrange(1, 900))) for _ in range(60))]
 
 

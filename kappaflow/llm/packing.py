@@ -28,6 +28,7 @@ from kappaflow.session import stage
 #: Nodes that the search of one filling visits beyond its incumbent.
 NODES = 5000
 RANK_CELLS = 256
+KNOWN = 300_000
 
 
 #: ASCII marks that a tokenizer parts from the letter or digit before them; the apostrophe is no such mark.
@@ -37,36 +38,31 @@ _MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and b != 39)
 class TokenBytes(dict):
     """Ids of each blank-separated chunk as little-endian 32-bit numbers.
 
-    The latest million different words stay known, and half a million chunks with marks behind the word.
+    At ``KNOWN`` chunks (some 60 MB) all become old; those that occur again return, the others go at the next turn.
     """
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.words = tokenizer, {}
+        self.tokenizer, self.old = tokenizer, {}
 
     def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= 500_000:
-            self.clear()
-        word = chunk.rstrip(_MARKS)
-        # Letters before a mark are complete; anything else may belong together with it.
-        if word and word != chunk and word.decode()[-1].isalpha() and b"<|" not in chunk:
-            value = self[chunk] = self.encoded(word) + self.encoded(chunk[len(word):])
-            return value
-        return self.encoded(chunk)
-
-    def encoded(self, word: bytes) -> bytes:
-        value = self.words.get(word)
+        value = self.old.get(chunk)
         if value is None:
-            if len(self.words) >= 1_000_000:
-                self.words.clear()
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            value = self.words[word] = array("I", ids).tobytes()
+            word = chunk.rstrip(_MARKS)
+            # Letters before a mark are complete; anything else may belong together with it.
+            if word and word != chunk and word.decode()[-1].isalpha() and b"<|" not in chunk:
+                return self[word] + self[chunk[len(word):]]
+            value = array("I", self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids).tobytes()
+        if len(self) >= KNOWN:
+            self.old = dict(self)
+            self.clear()
+        self[chunk] = value
         return value
 
     def of(self, text: bytes) -> bytes:
         """Ids of a whole text. Special tokens are written in lower case; texts that may hold some stay as they are."""
-        text, words = text if b"<|" in text else text.lower(), self.words
-        return b"".join([words.get(x) or self[x] for x in text.split()])
+        text = text if b"<|" in text else text.lower()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)

@@ -9,10 +9,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordHashes(dict):
-    """Hash of each word, kept for the most recent million different words."""
+    """Hash of each word, kept for up to a quarter of a million words."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
+        if len(self) >= 250_000:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

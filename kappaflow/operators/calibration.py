@@ -234,7 +234,7 @@ def search_inputs(df: DataFrame, groups, label: str, score: str, n_classes: int
     # bin = number of candidates strictly below the score: grid values counted by
     # arithmetic and checked against the exact grid values, plus the few start
     # quantiles that are not grid values.
-    binned = (df.join(F.broadcast(params.select(*keys, "lo", "hi", "step", "extra")), keys)
+    binned = (df.join(params.select(*keys, "lo", "hi", "step", "extra"), keys)
               .withColumn("bin", _grid_below(sc, F.col("lo"), F.col("hi"), F.col("step"))
                           + F.size(F.filter("extra", lambda c: c < sc)))
               .groupBy(*keys, "bin", F.col(label).alias("label"))

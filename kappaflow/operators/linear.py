@@ -12,6 +12,8 @@ small table and every row is scored with a native array expression.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -19,52 +21,60 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _gram_fn(group_cols, dim):
-    width = dim + 2
-
+def _gram_fn(group_cols):
     def run(batches):
         acc = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["x"].to_numpy()).astype(float).reshape(len(pdf), dim)
-            z = np.column_stack([np.ones(len(pdf)), x, pdf["y"].to_numpy().astype(float)])
-            if group_cols:
-                for key, idx in pdf.groupby(group_cols, sort=False).indices.items():
-                    key = key if isinstance(key, tuple) else (key,)
-                    zz = z[idx]
-                    acc[key] = acc.get(key, 0) + zz.T @ zz
-            else:
-                acc[()] = acc.get((), 0) + z.T @ z
-        rows = []
-        for key, g in acc.items():
-            rec = dict(zip(group_cols, key))
-            rec["__gram"] = np.asarray(g).reshape(-1).tolist()
-            rows.append(rec)
-        yield pd.DataFrame(rows, columns=list(group_cols) + ["__gram"])
-
-    return run, width
-
-
-def gram_sums(df: DataFrame, group_cols, x: str, y: str, dim: int) -> dict:
+            groups = pdf.groupby(group_cols, sort=False).indices if group_cols else {(): np.arange(len(pdf))}
+            for key, idx in groups.items():
+                key = key if isinstance(key, tuple) else (key,)
+                rows = pdf["x"].iloc[idx]
+                if rows.map(len).nunique() > 1 or key in acc and len(acc[key]) != len(rows.iloc[0]) + 2:
+                    raise ValueError(f"vectors of different width in {dict(zip(group_cols, key))}")
+                z = np.column_stack([np.ones(len(idx)), np.stack(rows.to_numpy()).astype(float),
+                                     pdf["y"].iloc[idx].to_numpy(float)])
+                acc[key] = acc.get(key, 0) + z.T @ z
+        rows = [(*key, g.reshape(-1).tolist()) for key, g in acc.items()]
+        yield pd.DataFrame(rows, columns=[*group_cols, "__gram"])
+
+    return run
+
+
+def gram_sums(df: DataFrame, group_cols, x: str, y: str) -> dict:
     """{group key tuple: (d+2) x (d+2) matrix of sums of [1, x, y] outer products}.
 
-    The result is bounded by groups x (d+2)^2 numbers, whatever the row count.
+    The width d may differ between groups; within a group, a vector of another
+    width fails the job. The result is bounded by groups x (d+2)^2 numbers,
+    whatever the row count.
     """
     group_cols = list(group_cols)
-    fn, width = _gram_fn(group_cols, dim)
     schema = T.StructType([df.schema[c] for c in group_cols]
                           + [T.StructField("__gram", T.ArrayType(T.DoubleType()))])
-    rows = (df.select(*group_cols, F.col(x).alias("x"), F.col(y).cast("double").alias("y"))
-            .filter(F.size("x") == dim))
-    parts = rows.mapInPandas(fn, schema)
-    summed = (parts.select(*group_cols, F.posexplode("__gram").alias("pos", "v"))
-              .groupBy(*group_cols, "pos").agg(F.sum("v").alias("v")))
+    rows = df.select(*group_cols, F.col(x).alias("x"), F.col(y).cast("double").alias("y"))
+    parts = rows.mapInPandas(_gram_fn(group_cols), schema)
+    summed = (parts.select(*group_cols, F.size("__gram").alias("size"), F.posexplode("__gram").alias("pos", "v"))
+              .groupBy(*group_cols, "size", "pos").agg(F.sum("v").alias("v")))
     out = {}
     for r in summed.collect():
         key = tuple(r[c] for c in group_cols)
-        out.setdefault(key, np.zeros(width * width))[r["pos"]] = r["v"]
-    return {k: v.reshape(width, width) for k, v in out.items()}
+        held = out.setdefault(key, np.zeros(r["size"]))
+        if len(held) != r["size"]:
+            raise ValueError(f"vectors of different width in {dict(zip(group_cols, key))}")
+        held[r["pos"]] = r["v"]
+    return {k: v.reshape(math.isqrt(len(v)), -1) for k, v in out.items()}
+
+
+def deviations(sums: np.ndarray, squares: np.ndarray, n: float) -> tuple[np.ndarray, np.ndarray]:
+    """Population deviation of each column (0 becomes 1), and which columns are constant.
+
+    The variance is a difference of sums, so a constant column leaves a rounding
+    error instead of 0. What lies below 1e-12 of the mean square is such an error.
+    """
+    var = squares / n - (sums / n) ** 2
+    constant = var <= 1e-12 * squares / n
+    return np.where(constant, 1.0, np.sqrt(np.maximum(var, 0.0))), constant
 
 
 def ridge_from_gram(g: np.ndarray, alpha: float, standardize: bool) -> tuple[np.ndarray, float]:
@@ -84,8 +94,8 @@ def ridge_from_gram(g: np.ndarray, alpha: float, standardize: bool) -> tuple[np.
     cxx = sxx - n * np.outer(mu, mu)          # centred cross products
     cxy = sxy - n * mu * ybar
     if standardize:
-        sd = np.sqrt(np.maximum(np.diag(cxx) / n, 0.0))
-        sd = np.where(sd == 0, 1.0, sd)
+        sd, constant = deviations(sx, np.diag(sxx), n)
+        cxx[constant], cxx[:, constant], cxy[constant] = 0.0, 0.0, 0.0
         a = cxx / np.outer(sd, sd) + alpha * np.eye(d)
         wz = np.linalg.solve(a, cxy / sd)
         w = wz / sd
@@ -99,10 +109,7 @@ def feature_stats(g: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mean and population deviation (0 -> 1) of the features from a Gram matrix."""
     d = g.shape[0] - 2
     n = g[0, 0]
-    mu = g[0, 1:d + 1] / n
-    var = np.maximum(np.diag(g[1:d + 1, 1:d + 1]) / n - mu * mu, 0.0)
-    sd = np.sqrt(var)
-    return mu, np.where(sd == 0, 1.0, sd)
+    return g[0, 1:d + 1] / n, deviations(g[0, 1:d + 1], np.diag(g[1:d + 1, 1:d + 1]), n)[0]
 
 
 def fold_complements(grams: dict, fold_pos: int, folds) -> dict:

@@ -59,6 +59,11 @@ def blend(stored: DataFrame) -> DataFrame:
                       .otherwise(F.lit("conflict")).alias("split"), "n_models", "score")
 
 
+def blended(stored: DataFrame) -> DataFrame:
+    """(id, score): the blend to 9 places, whatever split the scores carry; the paper's own split counts."""
+    return blend(stored).select("id", F.round("score", 9).alias("score"))
+
+
 def mean_blend_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of the stored models' scores per paper."""
     return blend(C.stored(spark, data_dir))
@@ -240,9 +245,9 @@ def quantile_thresholds(spark: SparkSession, data_dir: str, shares=None) -> Data
 def tune_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, subset, label, score) of all stored models plus the 'mean' blend."""
     papers = C.papers_tv(spark, data_dir)
-    st = C.stored(spark, data_dir).filter(F.col("split") == "train")
-    per_model = st.select("model", "id", sanitize(F.col("score")).alias("score"))
-    mean = C.mean_train_score(st).select(F.lit("mean").alias("model"), "id", "score")
+    st = C.stored(spark, data_dir)
+    per_model = st.filter(F.col("split") == "train").select("model", "id", sanitize(F.col("score")).alias("score"))
+    mean = blended(st).select(F.lit("mean").alias("model"), "id", "score")
     return with_subsets(train_scored(papers, per_model.unionByName(mean)))
 
 
@@ -283,12 +288,12 @@ def venue_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     papers = C.papers_tv(spark, data_dir)
     st = C.stored(spark, data_dir)
     oof = (papers.filter(F.col("split") == "train").select("id", "venue", "label")
-           .join(C.mean_train_score(st), "id"))
+           .join(blended(st), "id"))
     global_cuts = tune_cuts(oof.withColumn("g", F.lit("all")).select("g", "label", "score"),
                             ["g"], "label", "score").drop("g", "qwk")
     venue_cuts = tune_cuts(oof.select("venue", "label", "score"), ["venue"], "label", "score").drop("qwk")
     test = (papers.filter(F.col("split") != "train").select("id", "venue")
-            .join(C.mean_test_score(st), "id"))
+            .join(blended(st), "id"))
     cuts = ["cut1", "cut2", "cut3", "cut4"]
     j = (test.join(venue_cuts, "venue", "left")
          .withColumn("used_global", F.col("cut1").isNull())
@@ -321,7 +326,8 @@ def fold_standardized(grid: DataFrame, papers_folds: DataFrame, folds=None) -> D
     mean = F.col("a1") / F.col("ac")
     var = F.greatest(F.col("a2") / F.col("ac") - mean * mean, F.lit(0.0))
     stats = stats.select("model", "f", mean.alias("mu"),
-                         F.when(F.sqrt(var) == 0, F.lit(1.0)).otherwise(F.sqrt(var)).alias("sd"))
+                         # A constant score leaves a rounding error of this size instead of 0.
+                         F.when(var <= 1e-12 * F.col("a2") / F.col("ac"), F.lit(1.0)).otherwise(F.sqrt(var)).alias("sd"))
     return (present.join(stats, "model")
             .select(F.col("f").cast("int").alias("fold"), "model", "id",
                     ((F.col("score") - F.col("mu")) / F.col("sd")).alias("z")))
@@ -335,7 +341,8 @@ def standardize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of stored models' finite out-of-fold scores."""
-    st = C.stored(spark, data_dir).filter((F.col("split") == "train") & is_finite(F.col("score")))
+    every = C.stored(spark, data_dir)
+    st = every.filter((F.col("split") == "train") & is_finite(F.col("score")))
     a = st.select(F.col("model").alias("model_a"), "id", F.col("score").alias("x"))
     b = st.select(F.col("model").alias("model_b"), "id", F.col("score").alias("y"))
     # Per id at most one row per model, so the id join pairs a bounded model list.
@@ -343,7 +350,7 @@ def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     agg = pairs.groupBy("model_a", "model_b").agg(
         F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
         F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    models = st.select("model").distinct()
+    models = every.select("model").distinct()
     all_pairs = (models.select(F.col("model").alias("model_a"))
                  .join(models.select(F.col("model").alias("model_b")), F.col("model_a") < F.col("model_b")))
     return (all_pairs.join(agg, ["model_a", "model_b"], "left")
@@ -353,7 +360,7 @@ def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SCORE_CORRELATION_SQL = with_ctes(STORED_SCORES_CTE) + """
 , f AS (SELECT * FROM stored WHERE split = 'train' AND isfinite(score))
-, models AS (SELECT DISTINCT model FROM f)
+, models AS (SELECT DISTINCT model FROM stored)
 , p AS (SELECT a.model AS model_a, b.model AS model_b, a.score AS x, b.score AS y
         FROM f a JOIN f b ON a.id = b.id AND a.model < b.model)
 , agg AS (SELECT model_a, model_b, count(*) AS n, corr(y, x) AS r, var_pop(x) AS vx, var_pop(y) AS vy

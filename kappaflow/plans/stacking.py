@@ -54,7 +54,7 @@ def ridge_stack_scores(rows: DataFrame, folds: DataFrame, dim: int, alpha: float
     spark = rows.sparkSession
     r = rows.join(folds.select("id", "fold"), "id", "left")
     train = r.filter(F.col("split") == "train").withColumn("g", F.lit("s"))
-    grams = gram_sums(train, ["g", "fold"], "x", "label", dim)
+    grams = gram_sums(train, ["g", "fold"], "x", "label")
     fits, totals = fold_complements(grams, 1, FOLD_IDS)
     coef_rows = [(int(k[1]),) + tuple(_wb(g, alpha, False)) for k, g in fits.items()]
     coef_rows.append((-1,) + tuple(_wb(totals[("s",)], alpha, False)))
@@ -91,7 +91,7 @@ def seed_scores(rows: DataFrame, dim: int, alphas=None, seeds=None) -> DataFrame
     train = rows.filter(F.col("split") == "train")
     folds = stratified_folds(train.select("id", "label"), seeds).select("seed", "id", "fold")
     tr = train.join(folds, "id")
-    grams = gram_sums(tr, ["seed", "fold"], "x", "label", dim)
+    grams = gram_sums(tr, ["seed", "fold"], "x", "label")
     fits, _ = fold_complements(grams, 1, FOLD_IDS)
     coef_rows = []
     for (seed, f), g in fits.items():
@@ -187,7 +187,8 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     def fit(train):
         m = GBTRegressor(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(
             train.withColumn("label", F.col("label").cast("double")))
-        return lambda df: m.transform(df).withColumn("score", F.col("prediction"))
+        return lambda df: m.transform(df).withColumn(
+            "score", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0)))
 
     return fold_models(feats, fit, "boosted_trees_meta")
 

@@ -152,9 +152,17 @@ def test_out_of_fold_score_ignores_own_label(spark):
 
     def scores(label_of_7):
         rows = [(i, e, v, u, s, (label_of_7 if i == 7 else lab), f) for i, e, v, u, s, lab, f in base]
-        out = fold_ridge(spark.createDataFrame(rows, schema), ["encoder", "variant"], 10.0, True, 3)
+        out = fold_ridge(spark.createDataFrame(rows, schema), ["encoder", "variant"], 10.0, True)
         return {r["id"]: r["score"] for r in out.collect()}
 
     a, b = scores(1), scores(5)
     assert a[7] == pytest.approx(b[7], abs=1e-12)
     assert a[100] != pytest.approx(b[100], abs=1e-12)   # test rows use every fold model
+
+
+def test_blended_labels_cover_papers_whose_scores_carry_another_split(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    stored = scores.C.stored(spark, data_dir)
+    papers = scores.C.papers_tv(spark, data_dir)
+    test = papers.where("split <> 'train'").join(scores.blend(stored).select("id"), "id").count()
+    assert scores.venue_thresholds(spark, data_dir).count() == test

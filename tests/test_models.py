@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from kappaflow.operators.calibration import SEARCH_STARTS, tune_cuts
-from kappaflow.operators.linear import gram_sums, ridge_from_gram
+from kappaflow.operators.linear import feature_stats, gram_sums, ridge_from_gram
 from kappaflow.operators.neighbors import nearest
 from kappaflow.plans.text_models import ridge_fit
 
@@ -78,7 +78,7 @@ def test_gram_ridge_matches_closed_form(spark, standardize):
     y = x @ np.arange(6) + rng.normal(size=300)
     df = spark.createDataFrame([(int(i % 3), x[i].tolist(), float(y[i])) for i in range(300)],
                                "k int, x array<double>, y double").repartition(5)
-    grams = gram_sums(df, ["k"], "x", "y", 6)
+    grams = gram_sums(df, ["k"], "x", "y")
     g = sum(grams.values())
     w, b = ridge_from_gram(g, 2.5, standardize)
     ew, eb = np_ridge(x, y, 2.5, standardize)
@@ -86,6 +86,25 @@ def test_gram_ridge_matches_closed_form(spark, standardize):
     assert b == pytest.approx(eb, abs=1e-8)
 
 
+@pytest.mark.parametrize("value", [0.1, 3.7])
+def test_constant_columns_get_deviation_one_and_weight_zero(spark, value):
+    x = np.random.default_rng(4).normal(size=(500, 2))
+    x[:, 1] = value
+    df = spark.createDataFrame([(x[i].tolist(), float(x[i, 0])) for i in range(500)], "x array<double>, y double")
+    g = gram_sums(df.repartition(7), [], "x", "y")[()]
+    assert feature_stats(g)[1][1] == 1.0
+    assert ridge_from_gram(g, 1.0, True)[0][1] == 0.0
+
+
+def test_width_may_differ_between_groups_but_not_within(spark):
+    rows = [("a", [1.0, 2.0], 1.0), ("b", [1.0, 2.0, 3.0], 1.0)] * 3
+    grams = gram_sums(spark.createDataFrame(rows, "k string, x array<double>, y double"), ["k"], "x", "y")
+    assert {k: g.shape for k, g in grams.items()} == {("a",): (4, 4), ("b",): (5, 5)}
+    mixed = spark.createDataFrame([*rows, ("a", [1.0], 1.0)], "k string, x array<double>, y double")
+    with pytest.raises(Exception, match="different width"):
+        gram_sums(mixed, ["k"], "x", "y")
+
+
 def test_spark_ridge_penalty_mapping(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(size=(200, 4))

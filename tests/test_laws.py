@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kappaflow.operators.calibration import _grid_below
 from kappaflow.operators.folds import stratified_folds
-from kappaflow.operators.ranking import approx_quantiles, percentile_rank
+from kappaflow.operators.ranking import percentile_rank
 from kappaflow.plans import features, runs, scores
 from kappaflow.sources.runs import load_key, load_run_labels
 

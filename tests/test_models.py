@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import functions as F
 
 from kappaflow.operators.calibration import SEARCH_STARTS, tune_cuts
 from kappaflow.operators.linear import feature_stats, gram_sums, ridge_from_gram

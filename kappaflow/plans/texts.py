@@ -1,93 +1,155 @@
-"""Batch text encoding and scoring of the composed model input texts.
-
-An encoder is any callable mapping a list of texts to an (n, d) array. It is
-built once per Python worker from a factory and applied to Arrow batches in
-``mapInPandas``, so large collections stream through in bounded batches. The
-default encoder hashes word tokens into d signed buckets and mean-pools them
-(the hashing trick): deterministic and dependency-free; a pretrained model
-plugs in through the same factory argument.
+"""Trained text models: encoding composed texts, scoring them, and the submission built on the scores.
+
+An encoder is a table of one vector per known word (``encoder_tokens``), a regressor
+a linear head on the mean word vector of one text variant (``text_regressors``).
+A linear head averages like a number, so the heads of all seeds and folds are
+averaged first and every text is scored once.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kappaflow.functions.text import TEXT_VARIANTS
+from kappaflow.operators.calibration import DEFAULT_CUTS, cut_label, tune_cuts
+from kappaflow.operators.linear import dot_score
+from kappaflow.plans import common as C
 from kappaflow.plans.features import compose_texts, papers_with_folds
-from kappaflow.plans.stacking import seed_scores
+from kappaflow.plans.scores import train_scored, with_subsets
+from kappaflow.plans.submissions import write_submission_run
+from kappaflow.session import stage
+from kappaflow.sources.runs import load_template
+from kappaflow.sources.tables import read_table
+from kappaflow.sources.writers import materialize, write_parquet
 
-HASH_DIM = 64
+WORD = r"[\p{L}\p{N}]+"
+CUTS = ["cut1", "cut2", "cut3", "cut4"]
 
 
-def hashing_encoder_factory(dim: int = HASH_DIM):
-    """Factory of the default encoder: signed token hashing, masked mean, unit length."""
+def array_of(agg, vector: str, width: int) -> Column:
+    """Element-wise aggregate of vectors that have up to ``width`` elements."""
+    values = F.array(*[agg(F.get(vector, F.lit(i)).cast("double")) for i in range(width)])
+    return F.filter(values, lambda v: v.isNotNull())
 
-    def factory():
-        import re
-        import zlib
 
-        token = re.compile(r"\w+", re.UNICODE)
+def vector_width(df: DataFrame, vector: str) -> int:
+    return df.agg(F.max(F.size(vector))).first()[0] or 0
 
-        def encode(texts):
-            out = np.zeros((len(texts), dim))
-            for i, t in enumerate(texts):
-                toks = token.findall((t or "").lower())
-                for tok in toks:
-                    h = zlib.crc32(tok.encode("utf-8"))
-                    out[i, h % dim] += 1.0 if (h >> 16) & 1 else -1.0
-                if toks:
-                    out[i] /= max(len(toks), 1e-6)
-            norms = np.linalg.norm(out, axis=1, keepdims=True)
-            return np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
 
-        return encode
+def encode_texts(texts: DataFrame, tokens: DataFrame) -> DataFrame:
+    """(id, encoder, variant, n_words, vec): mean vector of the known words of each text.
 
-    return factory
+    ``texts``: (id, variant, text). ``tokens``: (encoder, variant, token, vec), the words
+    that each encoder knows, for the variants it is to read. A text without known words
+    gets zeros.
+    """
+    width = vector_width(tokens, "vec")
+    # The empty word stands in every text and adds nothing, so no text is lost.
+    empty = tokens.groupBy("encoder", "variant").agg(F.lit("").alias("token"), F.max(F.size("vec")).alias("d"))
+    known = tokens.select("encoder", "variant", "token", "vec").unionByName(
+        empty.select("encoder", "variant", "token", F.expr("array_repeat(0f, d)").alias("vec")))
+    words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))
+    sums = (texts.select("id", "variant", F.explode(words).alias("token"))
+            .join(known, ["variant", "token"])
+            .groupBy("id", "encoder", "variant")
+            .agg(F.count_if(F.col("token") != "").alias("n_words"), array_of(F.sum, "vec", width).alias("s")))
+    return sums.select("id", "encoder", "variant", "n_words",
+                       F.transform("s", lambda x: x / F.greatest(F.col("n_words"), F.lit(1))).alias("vec"))
 
 
-def encode_texts(texts: DataFrame, factory, encoder_name: str) -> DataFrame:
-    """(id, encoder, variant, vec) from (id, variant, text), encoding batch by batch."""
+def encoder_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(encoder, token, vec) without repeated rows."""
+    return (read_table(spark, data_dir, "encoder_tokens").groupBy("encoder", "token")
+            .agg(F.min("vec").alias("vec")))
 
-    def run(batches):
-        encode = factory()
-        for pdf in batches:
-            vecs = encode(pdf["text"].tolist())
-            yield pd.DataFrame({"id": pdf["id"], "encoder": encoder_name, "variant": pdf["variant"],
-                                "vec": [v.astype(np.float32).tolist() for v in vecs]})
 
-    return texts.select("id", "variant", "text").mapInPandas(
-        run, "id bigint, encoder string, variant string, vec array<float>")
+def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, encoder, variant, vec): one pooled vector per paper, trained encoder and text variant."""
+    words = encoder_words(spark, data_dir).withColumn("variant", F.explode(F.array(*[F.lit(v) for v in TEXT_VARIANTS])))
+    return encode_texts(compose_texts(spark, data_dir), words).select("id", "encoder", "variant", "vec")
 
 
-def embed_texts(spark: SparkSession, data_dir: str, factory=None, encoder_name: str = "enc_hash") -> DataFrame:
-    """(id, encoder, variant, vec): one pooled vector per paper and text variant."""
-    factory = factory or hashing_encoder_factory()
-    return encode_texts(compose_texts(spark, data_dir), factory, encoder_name)
+def run_embed_texts(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Store the encoded texts (partitioned by variant); a complete stored copy is reused."""
+    return materialize(spark, embed_texts(spark, data_dir), out_path, reuse=True, partition_by=["variant"])
 
 
-TEXT_SEEDS = [42, 123, 456, 789]
+def averaged_heads(regressors: DataFrame) -> DataFrame:
+    """(model, encoder, variant, fold, w, b): heads averaged over seeds; fold -1 averages all folds too."""
+    heads = regressors.dropDuplicates(["model", "fold", "seed"])
+    return (heads.withColumn("fold", F.explode(F.array("fold", F.lit(-1))))
+            .groupBy("model", "encoder", "variant", "fold")
+            .agg(array_of(F.avg, "weights", vector_width(heads, "weights")).alias("w"), F.avg("bias").alias("b")))
 
 
-def score_texts(spark: SparkSession, data_dir: str, variant: str = "venue_year") -> DataFrame:
-    """(model, id, split, score): per-fold, per-seed text regressors averaged.
+def score_papers(papers: DataFrame, texts: DataFrame, tokens: DataFrame, regressors: DataFrame) -> DataFrame:
+    """(model, id, split, score) of trained regressors on the texts of ``papers`` (id, split, fold).
 
-    The regressors are ridge heads on the encoded ``variant`` texts, one per
-    seed and fold; training papers get the out-of-fold score of each seed,
-    test papers the mean over all fold models, and seeds are averaged.
+    A training paper is scored by the heads that did not see its fold, a test paper by
+    all heads. A text without any word that the encoder knows has a null score.
     """
-    vecs = embed_texts(spark, data_dir).filter(F.col("variant") == variant)
-    papers = papers_with_folds(spark, data_dir).select("id", "split", "label", "tv")
-    rows = papers.join(vecs.select("id", F.transform("vec", lambda x: x.cast("double")).alias("x")), "id")
-    per_seed = seed_scores(rows, HASH_DIM, alphas=[1.0], seeds=TEXT_SEEDS)
-    return (per_seed.groupBy("id", "split").agg(F.avg("score").alias("score"))
-            .select(F.lit(f"text_{variant}_ridge").alias("model"), "id", "split", "score"))
+    heads = averaged_heads(regressors)
+    read = heads.select("encoder", "variant").distinct()
+    vectors = encode_texts(texts.join(read.select("variant").distinct(), "variant", "left_semi"),
+                           tokens.join(read, "encoder"))
+    return (papers.select("id", "split", F.coalesce("fold", F.lit(-1)).alias("fold")).join(vectors, "id")
+            .join(heads, ["encoder", "variant", "fold"])
+            .select("model", "id", "split",
+                    F.when(F.col("n_words") > 0, dot_score("vec", F.col("w"), F.col("b"))).alias("score")))
 
 
-def run_embed_texts(spark: SparkSession, data_dir: str, out_path: str, factory=None,
-                    encoder_name: str = "enc_hash") -> DataFrame:
-    """Store the encoded texts (partitioned by variant); a complete stored copy is reused."""
-    from kappaflow.sources.writers import materialize
-    return materialize(spark, embed_texts(spark, data_dir, factory, encoder_name), out_path,
-                       reuse=True, partition_by=["variant"])
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, id, split, score): trained text regressors applied to every accepted paper."""
+    return score_papers(papers_with_folds(spark, data_dir), compose_texts(spark, data_dir),
+                        encoder_words(spark, data_dir), read_table(spark, data_dir, "text_regressors"))
+
+
+# ---------------------------------------------------------------- submission
+
+def text_blend(scores: DataFrame) -> DataFrame:
+    """(id, score): mean of a paper's scores over the models that have one, 9 places."""
+    return scores.groupBy("id").agg(F.round(F.avg("score"), 9).alias("score"))
+
+
+def tuned_cuts(papers: DataFrame, blend: DataFrame) -> DataFrame:
+    """One row with the cuts that suit the training papers of test venues."""
+    rows = train_scored(papers, blend.where("score is not null")).filter("tv")
+    return tune_cuts(rows.select(F.lit(0).alias("__k"), "label", "score"), ["__k"], "label", "score")
+
+
+def cut_template(template: DataFrame, papers: DataFrame, blend: DataFrame, cuts: DataFrame) -> DataFrame:
+    """(line_no, id, label) of every template line.
+
+    An id without a score takes the mean training label as its score. Without any
+    training paper to tune on, the default cuts apply.
+    """
+    prior = papers.filter(F.col("split") == "train").agg(F.lit(0).alias("__k"), F.avg("label").alias("prior"))
+    one = prior.join(cuts, "__k", "left").select("__k", "prior", F.coalesce(
+        F.when(F.col("cut1").isNotNull(), F.array(*CUTS)), F.array(*[F.lit(c) for c in DEFAULT_CUTS])).alias("cuts"))
+    labelled = (template.select("line_no", "id", F.lit(0).alias("__k")).join(blend, "id", "left")
+                .join(F.broadcast(one), "__k")
+                .select("line_no", "id", cut_label(F.coalesce("score", "prior"), F.col("cuts")).alias("label")))
+    return C.override_frontmatter(labelled, papers).select("line_no", "id", "label")
+
+
+def text_model_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(line_no, id, label) of the template from trained text models and tuned cuts."""
+    papers = C.papers_tv(spark, data_dir)
+    blend = stage(text_blend(score_texts(spark, data_dir)))
+    return cut_template(load_template(spark, data_dir), papers, blend, tuned_cuts(papers, blend))
+
+
+def run_text_model_submission(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """The whole job: stores every model's scores, the tuned QWK of models and blend, the
+    chosen cuts, and the submission with its checks against the template."""
+    papers = C.papers_tv(spark, data_dir)
+    scores = materialize(spark, score_texts(spark, data_dir), f"{out_dir}/scores", reuse=False)
+    blend = stage(text_blend(scores))
+    judged = scores.select("model", "id", "score").unionByName(blend.select(F.lit("blend").alias("model"), "id", "score"))
+    rows = with_subsets(train_scored(papers, judged.where("score is not null")))
+    write_parquet(tune_cuts(rows, ["model", "subset"], "label", "score"), f"{out_dir}/tuned_qwk")
+    cuts = materialize(spark, tuned_cuts(papers, blend), f"{out_dir}/cuts", reuse=False)
+    template = load_template(spark, data_dir)
+    return write_submission_run(spark, cut_template(template, papers, blend, cuts), template, C.tv_target(papers),
+                                out_dir, {"strategy": "tuned cuts", "score": "mean of trained text models"})

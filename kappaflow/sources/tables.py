@@ -65,6 +65,31 @@ PAST_SUBMISSIONS = T.StructType([
     T.StructField("written_at", T.TimestampType()),
 ])
 
+TOKEN_STATES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("encoder", T.StringType()),
+    T.StructField("position", T.IntegerType()),
+    T.StructField("mask", T.IntegerType()),
+    T.StructField("state", T.ArrayType(T.FloatType())),
+    T.StructField("computed_at", T.TimestampType()),
+])
+
+ENCODER_TOKENS = T.StructType([
+    T.StructField("encoder", T.StringType()),
+    T.StructField("token", T.StringType()),
+    T.StructField("vec", T.ArrayType(T.FloatType())),
+])
+
+TEXT_REGRESSORS = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("encoder", T.StringType()),
+    T.StructField("variant", T.StringType()),
+    T.StructField("fold", T.IntegerType()),
+    T.StructField("seed", T.IntegerType()),
+    T.StructField("bias", T.DoubleType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS = {
     "papers": PAPERS,
     "abstracts": ABSTRACTS,
@@ -73,6 +98,9 @@ SCHEMAS = {
     "submission_template": SUBMISSION_TEMPLATE,
     "holdout_key": HOLDOUT_KEY,
     "past_submissions": PAST_SUBMISSIONS,
+    "token_states": TOKEN_STATES,
+    "encoder_tokens": ENCODER_TOKENS,
+    "text_regressors": TEXT_REGRESSORS,
 }
 
 
@@ -85,9 +113,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             multiline: bool = False) -> DataFrame:
-    """Read a headed CSV export with a declared schema; a missing path fails."""
-    return (spark.read.option("header", True).option("escape", '"')
-            .option("multiLine", multiline).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read headed CSV files with the types of ``schema``, finding its columns by header name.
+
+    Quoted fields may hold commas, doubled quotes and line breaks; an empty field is
+    null. A missing path or column, a value of another type, or a file whose header
+    differs from that of its neighbours fails the job. A file with line breaks in
+    fields cannot be split between tasks, so large exports should come in many files.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True}
+    names = spark.read.options(**options).csv(path).columns
+    missing = [c for c in schema.names if c not in names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    types = T.StructType([schema[c] if c in schema.names else T.StructField(c, T.StringType()) for c in names])
+    return (spark.read.options(**options, enforceSchema=False, mode="FAILFAST").schema(types).csv(path)
+            .select(*schema.names))

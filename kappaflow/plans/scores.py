@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from kappaflow.operators.calibration import (DEFAULT_CUTS, WINNING_SHARES, cut_label, rank_calibrate,
                                              round_clip, tune_cuts)
+from kappaflow.operators.folds import K, stratified_folds as assign_folds
 from kappaflow.operators.metrics import qwk
 from kappaflow.operators.ranking import approx_quantiles, exact_quantiles, percentile_rank as rank_pct
 from kappaflow.plans import common as C
 from kappaflow.plans.features import papers_with_folds, target_encode
 from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, STORED_SCORES_CTE, with_ctes
+from kappaflow.session import stage
 from kappaflow.sources.scores import is_finite, sanitize
 
 FOLDS_WITH_ALL = [-1, 0, 1, 2, 3, 4]
@@ -257,6 +259,35 @@ def tune_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_cuts(rows, ["model", "subset"], "label", "score")
 
 
+def heldout_cut_qwk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(model, subset, n, mean_qwk, sd_qwk, min_qwk, max_qwk): QWK of labels cut by the other folds.
+
+    For every fold seed, each fold is labelled with the cuts tuned on the other four,
+    so no label influences its own cuts; the spread is taken over the seeds.
+    """
+    train = C.papers_tv(spark, data_dir).filter(F.col("split") == "train")
+    folds = assign_folds(train.select("id", "label")).select("seed", "id", "fold")
+    return heldout_qwk(stage(tune_rows(spark, data_dir).join(folds, "id")))
+
+
+def heldout_qwk(rows: DataFrame) -> DataFrame:
+    """The spread of held-out QWK from (model, subset, seed, fold, label, score)."""
+    keys = ["model", "subset", "seed"]
+    others = F.array_remove(F.array(*[F.lit(f) for f in range(K)]), F.col("fold"))
+    fitting = rows.select(*keys, F.explode(others).alias("fold"), "label", "score")
+    # Models x subsets x seeds x folds: a table of cuts, whatever the number of papers.
+    cuts = tune_cuts(fitting, [*keys, "fold"], "label", "score").select(
+        *keys, "fold", F.array("cut1", "cut2", "cut3", "cut4").alias("cuts"))
+    labelled = (rows.join(cuts, [*keys, "fold"], "left")
+                .withColumn("pred", F.when(F.col("cuts").isNotNull(), cut_label(F.col("score"), F.col("cuts")))))
+    per_seed = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+                .join(qwk(labelled, "label", "pred", by=keys).withColumnRenamed("n", "n_cut"), keys, "left")
+                .withColumn("qwk", F.when(F.col("n_cut") == F.col("n"), F.col("qwk"))))
+    return per_seed.groupBy("model", "subset").agg(
+        F.max("n").alias("n"), F.avg("qwk").alias("mean_qwk"), F.stddev_pop("qwk").alias("sd_qwk"),
+        F.min("qwk").alias("min_qwk"), F.max("qwk").alias("max_qwk"))
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored models, the venue-mean baseline and the majority class, ranked by tuned tv QWK."""
     rows = tune_rows(spark, data_dir).filter(F.col("model") != "mean").select("model", "subset", "label", "score")

@@ -3,6 +3,7 @@ the first- and second-stage model sets and the rebuilt submission."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from kappaflow.operators.linear import (coefficient_table, dot_score, fold_compl
                                         ridge_from_gram)
 from kappaflow.plans import common as C
 from kappaflow.plans.features import FOLD_IDS, fold_mean_encode, metadata_frame, papers_with_folds, target_encode
+from kappaflow.plans.scores import with_subsets
 from kappaflow.plans.submissions import calibrated_template
 from kappaflow.plans.text_models import (TFIDF_RIDGE_PRESETS, _fold_matrix, _fold_rows, block_weights,
                                          fold_models, logistic_fit, tfidf_logistic, tfidf_ridge_scores,
@@ -153,6 +155,44 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("qwk").alias("min_qwk"), F.max("qwk").alias("max_qwk"))
 
 
+def ablate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(left_out, n_models, qwk_all, qwk_tv): tuned out-of-fold QWK of the stack without each stored model."""
+    papers = papers_with_folds(spark, data_dir)
+    rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
+    train = rows.filter(F.col("split") == "train").join(papers.select("id", "fold"), "id")
+    return ablation(stage(train), models)
+
+
+def ablation(train: DataFrame, models: list[str], alpha: float = 1.0) -> DataFrame:
+    """Restack (id, label, tv, fold, x) without each of ``models``, which name the elements of x.
+
+    Leaving a model out removes its row and column from the sums, so one pass over
+    the papers serves all stacks, and all stacks are compared on the same rows.
+    """
+    spark = train.sparkSession
+    fits, _ = fold_complements(gram_sums(train.withColumn("g", F.lit("s")), ["g", "fold"], "x", "label"), 1, FOLD_IDS)
+    left_out = {"(none)": list(range(len(models)))} | {
+        m: [j for j in range(len(models)) if j != i] for i, m in enumerate(models)}
+    coef_rows = []
+    for name, kept in left_out.items():
+        if not kept:
+            continue
+        at = [0, *[j + 1 for j in kept], len(models) + 1]
+        for (_, fold), g in fits.items():
+            w = np.zeros(len(models))
+            w[kept], b = ridge_from_gram(g[np.ix_(at, at)], alpha, False)
+            coef_rows.append((name, int(fold), w.tolist(), float(b)))
+    coefs = coefficient_table(spark, coef_rows, "left_out string, fold int")
+    # One coefficient row per (left_out, fold), broadcast.
+    scored = (train.join(F.broadcast(coefs), "fold")
+              .select("left_out", "label", "tv", F.round(dot_score("x", F.col("w"), F.col("b")), 9).alias("score")))
+    tuned = tune_cuts(with_subsets(scored), ["left_out", "subset"], "label", "score")
+    pick = lambda subset: F.max(F.when(F.col("subset") == subset, F.col("qwk")))
+    names = spark.createDataFrame([(name, len(kept)) for name, kept in left_out.items()], "left_out string, n_models int")
+    return names.join(tuned.groupBy("left_out").agg(pick("all").alias("qwk_all"), pick("tv").alias("qwk_tv")),
+                      "left_out", "left")
+
+
 # ---------------------------------------------------------------- boosted trees
 
 GBT_PARAMS = dict(maxIter=100, stepSize=0.1, maxDepth=5, minInstancesPerNode=20,

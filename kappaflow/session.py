@@ -61,6 +61,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def new_folder(spark: SparkSession) -> str:
+    """Path of a fresh folder for intermediate files; it goes when the application ends."""
+    path = work_dir(spark, "staged") + "/" + uuid.uuid4().hex
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return path
+
+
 def stage(df, *partition_by: str):
     """Store an intermediate table as Parquet in the shared checkpoint folder.
 
@@ -72,8 +80,6 @@ def stage(df, *partition_by: str):
     the application ends.
     """
     spark = df.sparkSession
-    path = work_dir(spark, "staged") + "/" + uuid.uuid4().hex
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    path = new_folder(spark)
     df.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -10,11 +10,14 @@ and hot ids are combined before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kappaflow.functions import text as tx
-from kappaflow.sources.tables import read_table
+from kappaflow.sources.tables import PAPERS, read_csv, read_table
 
 TEST_SPLITS = ("public", "private")
 SPLITS = ("train",) + TEST_SPLITS
@@ -71,6 +74,13 @@ def accepted_papers(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_current(read_table(spark, data_dir, "papers"))[0]
 
 
+def csv_papers(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Raw paper rows from one set of CSV files per split; ``paths`` maps split to path."""
+    columns = T.StructType([f for f in PAPERS if f.name != "split"])
+    parts = [read_csv(spark, path, columns).withColumn("split", F.lit(split)) for split, path in paths.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def with_tv(papers: DataFrame) -> DataFrame:
     """Add ``is_test`` and ``tv``: a row's venue key occurs among test rows."""
     test_venues = (papers.filter(F.col("split").isin(*TEST_SPLITS))

@@ -66,12 +66,13 @@ def counts_target(counts: DataFrame, label: str = "label", n: str = "n", classes
                       F.coalesce("total", F.lit(0).cast("decimal(38,0)")).alias("total"))
 
 
-def rank_calibrate(df: DataFrame, groups, score: str, target: DataFrame | list,
-                   classes: int = 5, buckets: int = 256) -> DataFrame:
-    """Label rows by rank r = (below + (ties + 1) / 2) / n within each group.
+def rank_labels(df: DataFrame, groups, score: str, targets: list, classes: int = 5,
+                buckets: int = 256) -> DataFrame:
+    """Add ``labels``, an array with one label per target, from a single ranking of the rows.
 
-    label = min(classes, 1 + number of k < classes with cumulative share <= r).
-    ``target`` is either a one-row table from ``counts_target`` (compared
+    Within each group, rank r = (below + (ties + 1) / 2) / n and label =
+    min(classes, 1 + number of k < classes with cumulative share <= r).
+    A target is either a one-row table from ``counts_target`` (compared
     exactly in integers) or a list of shares (running sums compared as doubles,
     not renormalized).
     """
@@ -79,25 +80,31 @@ def rank_calibrate(df: DataFrame, groups, score: str, target: DataFrame | list,
     keys = groups or ["__g"]
     base = df if groups else df.withColumn("__g", F.lit(0))
     ranks, _ = distinct_ranks(base, keys, score, buckets)
-    ranks = ranks.select(*keys, score, "below", "cnt", "n")
-    if isinstance(target, DataFrame):
-        tgt = F.broadcast(target)  # one row
-        lab = (ranks.withColumn("__k", F.lit(0)).join(tgt, "__k")
-               .withColumn("rnum", (2 * F.col("below") + F.col("cnt") + 1).cast("decimal(38,0)"))
-               .withColumn("nn", F.col("n").cast("decimal(38,0)"))
-               .withColumn("label", F.least(F.lit(classes), 1 + F.size(F.filter(
-                   "cum", lambda c: 2 * c * F.col("nn") <= F.col("rnum") * F.col("total")))).cast("int"))
-               .drop("__k", "cum", "total", "rnum", "nn"))
-    else:
-        cum = np.cumsum(np.asarray(target, dtype=float))[: classes - 1]
-        arr = F.array(*[F.lit(float(c)) for c in cum])
-        r = (F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")
-        lab = ranks.withColumn("label", F.least(F.lit(classes), 1 + F.size(
-            F.filter(arr, lambda c: c <= r))).cast("int"))
-    out = base.join(lab.select(*keys, score, "label"), keys + [score])
+    ranks = ranks.select(*keys, score, "below", "cnt", "n", F.lit(0).alias("__k"))
+    exact = lambda c: c.cast("decimal(38,0)")
+    rank = (F.col("below") + (F.col("cnt") + 1) / 2.0) / F.col("n")
+    labels = []
+    for i, target in enumerate(targets):
+        if isinstance(target, DataFrame):
+            name = f"__t{i}"
+            ranks = ranks.join(F.broadcast(target.select("__k", F.struct("cum", "total").alias(name))), "__k")  # one row
+            reached = F.filter(F.col(name)["cum"], lambda c: 2 * c * exact(F.col("n"))
+                               <= exact(2 * F.col("below") + F.col("cnt") + 1) * F.col(name)["total"])
+        else:
+            sums = np.cumsum(np.asarray(target, dtype=float))[: classes - 1]
+            reached = F.filter(F.array(*[F.lit(float(c)) for c in sums]), lambda c: c <= rank)
+        labels.append(F.least(F.lit(classes), 1 + F.size(reached)).cast("int"))
+    out = base.join(ranks.select(*keys, score, F.array(*labels).alias("labels")), keys + [score])
     return out if groups else out.drop("__g")
 
 
+def rank_calibrate(df: DataFrame, groups, score: str, target: DataFrame | list,
+                   classes: int = 5, buckets: int = 256) -> DataFrame:
+    """Add ``label``: the rank label of one target (see ``rank_labels``)."""
+    return (rank_labels(df, groups, score, [target], classes, buckets)
+            .withColumn("label", F.col("labels")[0]).drop("labels"))
+
+
 def blend_shares(winning, tv, w: float):
     raw = [w * a + (1 - w) * b for a, b in zip(winning, tv)]
     s = sum(raw)

@@ -80,42 +80,61 @@ def ridge_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge_stack_scores(rows, papers, len(models), 1.0)
 
 
-def seed_scores(rows: DataFrame, dim: int, alphas=None, seeds=None) -> DataFrame:
-    """(alpha, seed, id, split, score): standardized ridge per alpha, seed and fold.
+def seed_scores(rows: DataFrame, alphas=None, seeds=None) -> DataFrame:
+    """(id, split, scores): standardized ridge scores of a paper, seeds within alphas.
 
-    Training rows get the out-of-fold score of their seed's fold; test rows
-    the mean of the five fold models of the seed. All 150 fits come from one
-    pass of Gram sums per (seed, fold).
+    Training rows get the out-of-fold score of each seed's fold; test rows
+    the mean of the five fold models of the seed, which is the score of the model
+    with the mean coefficients. All 150 fits come from one pass of Gram sums
+    per (seed, fold), and every paper is scored in its own row.
     """
     alphas = alphas if alphas is not None else STACK_ALPHAS
     seeds = seeds if seeds is not None else DEFAULT_SEEDS
-    spark = rows.sparkSession
     train = rows.filter(F.col("split") == "train")
-    folds = stratified_folds(train.select("id", "label"), seeds).select("seed", "id", "fold")
-    tr = train.join(folds, "id")
-    grams = gram_sums(tr, ["seed", "fold"], "x", "label")
-    fits, _ = fold_complements(grams, 1, FOLD_IDS)
-    coef_rows = []
-    for (seed, f), g in fits.items():
-        for a in alphas:
-            w, b = ridge_from_gram(g, a, True)
-            coef_rows.append((float(a), int(seed), int(f), w.tolist(), float(b)))
-    coefs = coefficient_table(spark, coef_rows, "alpha double, seed int, fold int")
-    seeds_arr = F.array(*[F.lit(int(s)) for s in seeds])
-    test = (rows.filter(F.col("split") != "train")
-            .withColumn("seed", F.explode(seeds_arr))
-            .withColumn("fold", F.explode(F.array(*[F.lit(f) for f in FOLD_IDS]))))
-    both = tr.select("id", "split", "x", "seed", "fold").unionByName(test.select("id", "split", "x", "seed", "fold"))
-    # One coefficient row per (alpha, seed, fold): 150 rows, broadcast.
-    scored = (both.join(F.broadcast(coefs), ["seed", "fold"])
-              .select("alpha", "seed", "id", "split", dot_score("x", F.col("w"), F.col("b")).alias("score")))
-    return scored.groupBy("alpha", "seed", "id", "split").agg(F.avg("score").alias("score"))
-
-
-def multiseed_from_rows(rows: DataFrame, dim: int, alphas=None, seeds=None):
+    folds = stage(stratified_folds(train.select("id", "label"), seeds).select("seed", "id", "fold"))
+    fits, _ = fold_complements(gram_sums(train.join(folds, "id"), ["seed", "fold"], "x", "label"), 1, FOLD_IDS)
+    models = []  # per alpha and seed: one model per fold, then their mean
+    for a in alphas:
+        for s in seeds:
+            of_seed = [ridge_from_gram(fits[s, f], a, True) for f in FOLD_IDS if (s, f) in fits]
+            if of_seed:
+                of_seed.append(tuple(np.mean(part, axis=0) for part in zip(*of_seed)))
+            models.append([(w.tolist(), float(b)) for w, b in of_seed])
+    # One row with alphas x seeds x 6 models, broadcast.
+    table = rows.sparkSession.createDataFrame([(0, models)], "__k int, models array<array<struct<w: array<double>, b: double>>>")
+    held = folds.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("seed", "fold"))).alias("held"))
+    seed_of = F.array(*[F.lit(int(s)) for s in seeds])
+    mean_model = F.lit(len(FOLD_IDS))
+
+    def score(of_seed, i):
+        model = F.get(of_seed, F.coalesce(F.col("held")[F.get(seed_of, i % len(seeds))], mean_model))
+        return dot_score("x", model["w"], model["b"])
+
+    return (rows.select("id", "split", "x", F.lit(0).alias("__k")).join(held, "id", "left").join(F.broadcast(table), "__k")
+            .select("id", "split", F.transform("models", score).alias("scores")))
+
+
+def by_alpha_and_seed(scores: DataFrame, alphas=None, seeds=None) -> DataFrame:
+    """(alpha, seed, id, split, score): one row per score of ``seed_scores``."""
+    names = [(float(a), int(s)) for a in alphas or STACK_ALPHAS for s in seeds or DEFAULT_SEEDS]
+    return (scores.select("id", "split", F.explode(F.array(*[
+        F.struct(F.lit(a).alias("alpha"), F.lit(s).alias("seed"), F.col("scores")[i].alias("score"))
+        for i, (a, s) in enumerate(names)])).alias("r")).select("r.alpha", "r.seed", "id", "split", "r.score"))
+
+
+def seed_means(scores: DataFrame, alphas=None, seeds=None) -> DataFrame:
+    """(alpha, id, split, score): the scores of ``seed_scores`` averaged over seeds."""
+    n = len(seeds or DEFAULT_SEEDS)
+    mean = lambda i: F.aggregate(F.slice("scores", i * n + 1, n), F.lit(0.0), lambda a, x: a + x) / n
+    return (scores.select("id", "split", F.explode(F.array(*[
+        F.struct(F.lit(float(a)).alias("alpha"), mean(i).alias("score"))
+        for i, a in enumerate(alphas or STACK_ALPHAS)])).alias("r")).select("r.alpha", "id", "split", "r.score"))
+
+
+def multiseed_from_rows(rows: DataFrame, alphas=None, seeds=None):
     """(result, per-alpha tuned tv QWK, per-seed scores)."""
-    per_seed = stage(seed_scores(rows, dim, alphas, seeds))
-    averaged = per_seed.groupBy("alpha", "id", "split").agg(F.avg("score").alias("score"))
+    scores = stage(seed_scores(rows, alphas, seeds))
+    averaged = seed_means(scores, alphas, seeds)
     labels = rows.select("id", "label", "tv")
     tv_train = (averaged.filter(F.col("split") == "train").join(labels, "id").filter("tv")
                 .select("alpha", "label", "score"))
@@ -124,14 +143,14 @@ def multiseed_from_rows(rows: DataFrame, dim: int, alphas=None, seeds=None):
     chosen = float(best["alpha"])
     result = (averaged.filter(F.col("alpha") == chosen)
               .select("id", "split", F.col("alpha"), "score"))
-    return result, tuned, per_seed
+    return result, tuned, by_alpha_and_seed(scores, alphas, seeds)
 
 
 def multiseed_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, split, alpha, score): seed-averaged standardized ridge stack, alpha chosen on tv rows."""
     papers = C.papers_tv(spark, data_dir)
     rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
-    result, _, _ = multiseed_from_rows(rows, len(models))
+    result, _, _ = multiseed_from_rows(rows)
     return result
 
 
@@ -148,7 +167,7 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """(alpha, subset, mean_qwk, sd_qwk, min_qwk, max_qwk) of per-seed tuned QWK."""
     papers = C.papers_tv(spark, data_dir)
     rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
-    per_seed = stage(seed_scores(rows, len(models)))
+    per_seed = by_alpha_and_seed(stage(seed_scores(rows)))
     tuned = seed_qwk(per_seed, rows)
     return tuned.groupBy("alpha", "subset").agg(
         F.avg("qwk").alias("mean_qwk"), F.stddev_pop("qwk").alias("sd_qwk"),
@@ -349,7 +368,7 @@ def _rebuild_scores(spark: SparkSession, data_dir: str, base: DataFrame, tfidf:
     scores = stage(base.select("model", "id", "score").unionByName(tfidf.select("model", "id", "score"))
                    .unionByName(stored))
     rows, models = wide_features(scores, papers)
-    result, tuned, per_seed = multiseed_from_rows(rows, len(models))
+    result, tuned, per_seed = multiseed_from_rows(rows)
     test = result.filter(F.col("split") != "train").select("id", F.round("score", 9).alias("score"))
     tmpl = C.scored_template(load_template(spark, data_dir), test)
     labels = calibrated_template(tmpl, papers, C.tv_target(papers))
@@ -402,7 +421,7 @@ def run_multiseed_stack(spark: SparkSession, data_dir: str, out_dir: str) -> flo
     alpha with its cuts, and the stacked scores. Returns the chosen alpha."""
     papers = C.papers_tv(spark, data_dir)
     rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
-    result, tuned, per_seed = multiseed_from_rows(rows, len(models))
+    result, tuned, per_seed = multiseed_from_rows(rows)
     write_parquet(seed_qwk(per_seed, rows), f"{out_dir}/seed_qwk")
     chosen = result.select("alpha").first()["alpha"]
     write_parquet(tuned.filter(F.col("alpha") == chosen), f"{out_dir}/stack_params")
@@ -432,6 +451,6 @@ def stack_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (highest tuned QWK of the seed-averaged score on tv rows, earlier alpha on ties)."""
     papers = C.papers_tv(spark, data_dir)
     rows, models = wide_features(C.stored(spark, data_dir).select("model", "id", "score"), papers)
-    result, _, per_seed = multiseed_from_rows(rows, len(models))
+    result, _, per_seed = multiseed_from_rows(rows)
     chosen = result.select("alpha").first()["alpha"]
     return seed_qwk(per_seed, rows).withColumn("chosen", F.col("alpha") == F.lit(chosen))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,7 +25,8 @@ def fit_topics(spark: SparkSession, data_dir: str, k: int = N_TOPICS, seed: int
     cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
     labels = papers_with_folds(spark, data_dir).select("id", "label")
     data = stage(cv.transform(docs).join(labels, "id"))
-    model = LDA(k=k, seed=seed, optimizer="online", maxIter=20, featuresCol="features").fit(data)
+    # 20 batches of half the papers each: about ten passes.
+    model = LDA(k=k, seed=seed, optimizer="online", maxIter=20, subsamplingRate=0.5, featuresCol="features").fit(data)
     return model, vocab, data
 
 
@@ -48,7 +49,7 @@ def topic_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def topic_terms_from(spark: SparkSession, model, vocab, n: int = 10) -> DataFrame:
-    desc = model.describeTopics(max(n * 2, n))
+    desc = model.describeTopics(len(vocab))  # all terms, as any number may tie for the last place
     vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
     exploded = desc.select((F.col("topic") + 1).cast("int").alias("topic"),
                            F.arrays_zip("termIndices", "termWeights").alias("z")) \
@@ -61,9 +62,11 @@ def topic_terms_from(spark: SparkSession, model, vocab, n: int = 10) -> DataFram
 
 
 def run_topics(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Fit the topics once; store each paper's mixture, the report and the top terms."""
+    """Fit the topics once; store the stop words left out, each paper's mixture, the report and the top terms."""
     model, vocab, data = fit_topics(spark, data_dir)
     mix = topic_mixtures(model, data)
+    stop_words = [(w,) for w in StopWordsRemover.loadDefaultStopWords("english")]
+    spark.createDataFrame(stop_words, "term string").write.mode("overwrite").parquet(f"{out_dir}/stop_words")
     mix.write.mode("overwrite").parquet(f"{out_dir}/mixtures")
     report = topic_report_from(spark, mix)
     report.write.mode("overwrite").parquet(f"{out_dir}/report")

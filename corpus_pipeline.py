@@ -36,11 +36,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources hold their target shares.
 
-    A document comes as often as the mix takes its words, rounded to whole documents.
+    A document comes as often as the mix takes its words, rounded to whole documents. Rows that
+    repeat a ``doc_id`` share its words; rows without one cannot be told apart and come once.
     """
-    times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = mixed_sources(docs).where("size > 0").select("doc_id", F.explode(F.array_repeat(F.lit(0), times))).select("doc_id")
-    return with_ids(docs, copies, "doc_id")
+    times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
+    taken = mixed_sources(docs).where("size > 0 and doc_id is not null").groupBy("doc_id").agg(times)
+    copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc_id")
+    return with_ids(docs, copies, "doc_id").union(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

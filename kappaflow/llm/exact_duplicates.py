@@ -126,15 +126,19 @@ def build_index(docs: DataFrame, marks: DataFrame) -> DataFrame:
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are byte for byte the same; the largest ``doc_id`` of each group stays.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; null counts as empty, other columns are
-    ignored. Returns one row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256``. An empty table gives an empty result.
+    ``docs`` needs ``doc_id`` and ``text``; a null text counts as empty, other columns are ignored.
+    Returns one row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and
+    ``text_sha256``. Rows that repeat a ``doc_id`` are counted each and stay or go together. A row
+    without ``doc_id`` is a group of its own and stays. An empty table gives an empty result.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     marks = stage(docs.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.octet_length("text").alias("bytes")))
-    index = build_index(docs, marks)
-    return (marks.join(index.select("text_sha256", "keep_id", "group_size"), "text_sha256")
-            .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256"))
+    index = build_index(docs.where("doc_id is not null"), marks)
+    known = F.col("doc_id").isNotNull()
+    return (marks.join(index.select("text_sha256", "keep_id", "group_size"), "text_sha256", "left")
+            .select("doc_id", F.when(known, F.col("keep_id")).alias("keep_id"),
+                    F.when(known, F.col("group_size")).otherwise(1).alias("group_size"),
+                    (~known | (F.col("doc_id") == F.col("keep_id"))).alias("kept"), "text_sha256"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,11 +120,12 @@ def _similar_sets(shingle_words: int, percent: int):
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns are ignored.
+    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
     Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
     doc_id reachable over links, itself included) and ``kept`` (it is that document).
     Null, empty and blank texts have no shingles and stay alone. Texts with equal sets
-    are one class, compared once. An empty table gives an empty result.
+    are one class, compared once. A row without ``doc_id`` joins no group and is kept, its
+    ``component_id`` is null. An empty table gives an empty result.
 
     A link at exactly 0.8 is missed with a chance of about 6e-4, one at 0.85 with 7e-5;
     links found are always confirmed on the full sets. Large buckets and families are
@@ -156,8 +157,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     roots = (classes.join(joined, classes.first_id == joined.id, "left")
              .select("digest", F.coalesce("root", "first_id").alias("root")))
     return (marks.select("doc_id", "n_shingles", "digest").join(roots, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id")).alias("component_id"))
+            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,14 +194,16 @@ def packed(pieces: DataFrame, capacity: int) -> DataFrame:
     starts = plan["length"].to_numpy(np.int64) * (1 << 48) + plan["rank"].to_numpy(np.int64)
     ranks, sequences, offsets = (plan[c].to_numpy(np.int64) for c in ("rank", "sequence", "offset"))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            rank = rows.pop("rank").to_numpy(np.int64)
-            at = np.searchsorted(starts, rows["length"].to_numpy(np.int64) * (1 << 48) + rank, "right") - 1
-            yield rows.assign(sequence_id=sequences[at] + rank - ranks[at], offset=offsets[at])
-
-    columns = ", ".join(f"`{c}` {t}" for c, t in ranked.dtypes if c != "rank")
-    return ranked.mapInPandas(run, f"{columns}, sequence_id long, offset long")
+            rank = rows["rank"].to_numpy()
+            at = np.searchsorted(starts, rows["length"].to_numpy() * (1 << 48) + rank, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns[:-1], pa.array(sequences[at] + rank - ranks[at]), pa.array(offsets[at])],
+                names=[*rows.schema.names[:-1], "sequence_id", "offset"])
+
+    columns = ", ".join(f"`{c}` {t}" for c, t in pieces.dtypes)
+    return ranked.select(*pieces.columns, "rank").mapInArrow(run, f"{columns}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = 1, capacity: int = 4096) -> DataFrame:

@@ -122,7 +122,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 def held_out(doc_id: str = "doc_id"):
     """Whether a document is kept away from training: a quarter of all ids, by CRC-32 of their decimal text."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, accept: float = 0.7) -> DataFrame:

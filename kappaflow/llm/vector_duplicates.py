@@ -68,9 +68,9 @@ def _tile(threshold: float):
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``threshold``.
 
-    ``vectors`` needs ``vec_id`` (unique, not null), ``embedding`` and ``label``. Returns per
+    ``vectors`` needs ``vec_id`` (unique), ``embedding`` and ``label``. Returns per
     vector ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (smallest
-    vec_id reachable, itself included) and ``kept`` (it is that vector). Without a label, or with
+    vec_id reachable, itself included) and ``kept`` (it is that vector). Without an id or a label, or with
     a vector that is null, empty, all zero or has null or non-finite components, a row links with
     nothing; so do vectors of different width. Equal vectors are compared once and counted in full.
     Every pair of a label is compared, in tiles of bounded size.
@@ -78,7 +78,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<float>").alias("vector"))
     sound = F.expr("size(vector) > 0 and exists(vector, x -> x <> 0) and "
                    "forall(vector, x -> x is not null and not isnan(x) and abs(x) < float('infinity'))")
-    rows = rows.withColumn("vector", F.when(F.col("label").isNotNull() & sound, F.transform("vector", lambda x: x + F.lit(0).cast("float"))))
+    rows = rows.withColumn("vector", F.when(F.expr("vec_id is not null and label is not null") & sound, F.transform("vector", lambda x: x + F.lit(0).cast("float"))))
     classes = stage(rows.where("vector is not null").groupBy("label", "vector")
                     .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                     .withColumn("width", F.size("vector")))
@@ -93,7 +93,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataF
     return (rows.join(known, ["label", "vector"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))
-            .withColumn("kept", F.col("vec_id") == F.col("component_id")))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,16 @@ def test_texts_of_equal_key_are_told_apart_by_their_bytes():
                                         pa.array([4, 5, 6]), pa.array([1, 2, 3])], names=["bucket", "key", "text", "keep_id", "group_size"])
     out = [tuple(r.values()) for b in exact_duplicates._chained(iter([batch])) for r in b.to_pylist()]
     assert [(r[3], r[4]) for r in out] == [(6, 4), (5, 2)]
+
+
+def test_rows_without_id_stay_alone(spark):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, text), (None, text), (None, text), (None, "other words"), (2, text), (2, text)], "doc_id long, text string")
+    exact = [tuple(r)[:4] for r in exact_duplicates.exact_duplicates(docs).collect()]
+    assert sorted(exact, key=str) == [(1, 2, 3, False), (2, 2, 3, True), (2, 2, 3, True)] + [(None, None, 1, True)] * 3
+    near = [(r["doc_id"], r["component_id"], r["kept"]) for r in near_duplicates.near_duplicates(docs).collect()]
+    assert sorted(near, key=str) == [(1, 1, True), (2, 1, False), (2, 1, False)] + [(None, None, True)] * 3
+    vectors = spark.createDataFrame([(1, [1.0, 2.0], 0), (None, [1.0, 2.0], 0), (None, [1.0, 2.1], 0), (2, [2.0, 4.0], 0)],
+                                    "vec_id long, embedding array<float>, label int")
+    found = [tuple(r) for r in vector_duplicates.near_duplicate_vectors(vectors).collect()]
+    assert sorted(found, key=str) == [(1, 1, 1, True), (2, 1, 1, False)] + [(None, 0, None, True)] * 2

@@ -240,3 +240,21 @@ def test_tool_calls(spark):
     assert got[1, "c1"]["line"] == '{"arguments":{"a":1,"b":2},"id":"c1","name":"add","result":"3"}'
     assert json.loads(got[1, "c2"]["line"]) == {"arguments": {"text": 'a "b" é'}, "id": "c2", "name": "say"}
     assert tool_calls.linked_tool_calls(messages.limit(0), tools).count() == 0
+
+
+def test_rows_without_id_are_packed_and_keep_other_ids_exact(spark):
+    large = 2 ** 60 + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "a b"), (None, None), (3, "c")], "doc_id long, text string")
+    rows = packing.pack_documents(docs).collect()
+    assert sorted((r["doc_id"] for r in rows), key=str) == [large, 3, None, None]
+    assert sorted(r["offset"] for r in rows)[0] == 0 and len({r["sequence_id"] for r in rows}) == 1
+
+
+def test_pipeline_mix_of_repeated_and_missing_ids(spark):
+    """One source is taken once as a whole, whatever its ids."""
+    import corpus_pipeline
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "d " * 64, "x"), (2, "d " * 64, "x"), (None, "e", "x"), (3, "f " * 640, "x")],
+                                 "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()
+    counts = {r["doc_id"]: r["count"] for r in got}
+    assert counts[None] == 1 and counts[2] == 2 and counts[3] == 1

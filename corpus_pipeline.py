@@ -16,6 +16,9 @@ from kappaflow.llm.packing import pack_documents
 from kappaflow.llm.quality import score_quality
 from kappaflow.session import stage
 
+#: Differs from the seeds of the mix, so that rounding does not depend on a document's place in it.
+ROUNDING_SEED = 29
+
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier, fitted on the folder's labels, rejects."""
@@ -36,10 +39,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources hold their target shares.
 
-    A document comes as often as the mix takes its words, rounded to whole documents. Rows that
+    A document comes as often as the mix takes its words. A fraction is rounded up with a chance of its
+    size, by a hash of the id, so that totals meet the targets on average whatever the lengths. Rows that
     repeat a ``doc_id`` share its words; rows without one cannot be told apart and come once.
     """
-    times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(ROUNDING_SEED)), F.lit(1 << 32)) / F.lit(1 << 32)
+    times = F.floor(F.sum("taken") / F.sum("size") + chance).cast("int").alias("times")
     taken = mixed_sources(docs).where("size > 0 and doc_id is not null").groupBy("doc_id").agg(times)
     copies = taken.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("times")))).select("doc_id")
     return with_ids(docs, copies, "doc_id").union(docs.where("doc_id is null"))

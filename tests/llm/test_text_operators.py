@@ -258,3 +258,20 @@ def test_pipeline_mix_of_repeated_and_missing_ids(spark):
     got = corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()
     counts = {r["doc_id"]: r["count"] for r in got}
     assert counts[None] == 1 and counts[2] == 2 and counts[3] == 1
+
+
+def counted_mix(spark, sources):
+    """Copies of every document that the mix holds; ``sources`` gives for each source the words of its documents."""
+    import corpus_pipeline
+    sizes = [(source, n) for source, each in sources.items() for n in each]
+    docs = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    held = {r["doc_id"]: r["count"] for r in corpus_pipeline.mix_sources(spark, docs, "").groupBy("doc_id").count().collect()}
+    return [(source, held.get(i, 0)) for i, (source, _) in enumerate(sizes)]
+
+
+def test_pipeline_mix_rounds_without_favour(spark):
+    """Sources of one document that should come 0.5, 1 and 1.5 times: halves go either way."""
+    got = counted_mix(spark, {f"{i:02}": [100] for i in range(90)})
+    copies = [[n for source, n in got if int(source) % 3 == k] for k in range(3)]
+    assert (set(copies[0]), set(copies[2])) == ({0, 1}, {1, 2})
+    assert abs(sum(map(sum, copies)) - 90) <= 12

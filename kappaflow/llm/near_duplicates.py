@@ -120,8 +120,8 @@ def _similar_sets(shingle_words: int, percent: int):
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
-    Returns one row per document: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. An id has one text, but
+    its row may be repeated. Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (smallest
     doc_id reachable over links, itself included) and ``kept`` (it is that document).
     Null, empty and blank texts have no shingles and stay alone. Texts with equal sets
     are one class, compared once. A row without ``doc_id`` joins no group and is kept, its
@@ -133,15 +133,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     marks = stage(signatures(docs, shingle_words))
     classes = marks.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    firsts = stage(marks.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").drop("digest"))
-
-    keys = (firsts.select("doc_id", F.posexplode("one").alias("i", "x"), "two")
-            .select("doc_id", "i", "x", F.posexplode("two").alias("j", "y"))
-            .select("doc_id", F.xxhash64("i", "j", "x", "y").alias("key")))
+    # Repeated rows would cancel out where members are combined below.
+    firsts = stage(marks.join(classes.select(F.col("first_id").alias("doc_id"), "digest"), ["doc_id", "digest"], "left_semi")
+                   .groupBy("doc_id", "digest").agg(*(F.first(c).alias(c) for c in ("n_shingles", "one", "two", "signature")),
+                                                    F.count("*").alias("copies"))
+                   .withColumn("member", F.xxhash64("doc_id", "digest")).drop("digest"))
+
+    keys = (firsts.select("member", F.posexplode("one").alias("i", "x"), "two")
+            .select("member", "i", "x", F.posexplode("two").alias("j", "y"))
+            .select("member", F.xxhash64("i", "j", "x", "y").alias("key")))
     # Tables often repeat the same members; one bucket for each different set of them is enough.
-    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("who"))
+    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("member").alias("who"))
                .where("n > 1").groupBy("n", "who").agg(F.min("key").alias("key")))
-    members = keys.join(buckets.select("key", "n"), "key").join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id")
+    members = keys.join(buckets.select("key", "n"), "key").join(firsts.select("member", "doc_id", "n_shingles", "signature"), "member")
     similar = in_groups(tiled(members, "doc_id", F.ceil(F.col("n") / BUCKET_ROWS)), ["key", "p", "q"],
                         _similar_signatures(percent / 100), "a long, b long")
     family = components(similar).select(F.col("id").alias("doc_id"), F.col("root").alias("family"))
@@ -151,6 +155,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     dealt = (tiled(family.join(total, "family"), "doc_id", F.ceil(F.col("total") / FAMILY_SHINGLES))
              .select("doc_id", "family", "p", "q"))
     texts = with_ids(docs.select("doc_id", F.col("text").cast("binary").alias("text")), dealt, "doc_id")
+    if not firsts.where("copies > 1").isEmpty():
+        texts = texts.distinct()
     links = in_groups(texts, ["family", "p", "q"], _similar_sets(shingle_words, percent), "a long, b long")
     joined = components(links)
 

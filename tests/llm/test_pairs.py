@@ -62,6 +62,13 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, tile):
     assert len(got) == len(rows)
 
 
+def test_near_duplicates_among_repeated_rows(spark):
+    rows = edited_texts()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once, twice = (sorted(map(tuple, near_duplicates.near_duplicates(x, 4, 80).collect())) for x in (docs, docs.union(docs)))
+    assert twice == sorted(once * 2)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kappaflow.llm.blocks import with_ids
 from kappaflow.session import stage
 
 #: Parameters of each tool: name, Spark type, whether it is required.
@@ -73,20 +74,34 @@ def linked_tool_calls(messages: DataFrame, tools: Tools) -> DataFrame:
 
     ``messages`` needs ``conv_id``, ``turn``, ``role``, ``text``, ``call_id``, ``tool``, ``arguments`` and ``after``.
     Rows of role ``assistant`` with a ``call_id`` are calls, rows of role ``tool`` are results; others, and
-    rows without ``conv_id`` or ``call_id``, are no part of this. Of repeated calls or results with one identifier,
-    the earliest stays (ties: smallest values), counted before any row travels.
+    rows without ``conv_id`` or ``call_id``, are no part of this. Of several calls or results with one identifier,
+    the earliest is linked (ties: smallest values), found before any row travels. Every other one that differs
+    from it gets a row of its own, with the problem ``repeated call`` or ``repeated result`` and without a level.
 
     Returns ``conv_id``, ``call_id``, ``turn``, ``result_turn``, ``level`` (read a chat by level, then turn),
-    ``problem`` and ``line``. Problems beside those of the arguments: no call, no result, early result, cycle.
+    ``problem`` and ``line``. Problems beside those of the arguments: no call, no result, early result, cycle,
+    repeated call, repeated result.
     """
     rows = messages.where("conv_id is not null and call_id is not null")
-    first = lambda role, *columns: rows.where(F.col("role") == role).groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("turn", *columns)).alias("row")).select("conv_id", "call_id", "row.*")
-    calls = stage(first("assistant", "tool", "arguments", "after"))
-    results = first("tool", "text").withColumnsRenamed({"turn": "result_turn", "text": "result"})
+
+    def parted(role: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The earliest row of each identifier, and the others that differ from it."""
+        own, key = rows.where(F.col("role") == role), F.xxhash64("conv_id", "call_id").alias("key")
+        first = stage(own.groupBy("conv_id", "call_id").agg(F.min(F.struct("turn", *columns)).alias("row"), F.count("*").alias("n"))
+                      .select("conv_id", "call_id", "row.*", "n"))
+        several = first.where("n > 1")
+        again = with_ids(own.select("conv_id", "call_id", "turn", *columns, key), several.select(key).distinct(), "key", "left_semi")
+        return first.drop("n"), again.drop("key").subtract(first.drop("n"))
+
+    calls, more_calls = parted("assistant", "tool", "arguments", "after")
+    renamed = {"turn": "result_turn", "text": "result"}
+    results, more_results = (x.withColumnsRenamed(renamed) for x in parted("tool", "text"))
+    repeated = (validated(more_calls, tools).withColumn("repeated", F.lit("repeated call"))
+                .unionByName(more_results.withColumn("repeated", F.lit("repeated result")), allowMissingColumns=True))
     linked = (validated(calls, tools).withColumn("called", F.lit(True)).join(levels(calls), ["conv_id", "call_id"])
-              .join(results.withColumn("answered", F.lit(True)), ["conv_id", "call_id"], "full"))
-    problem = (F.when(F.col("called").isNull(), "no call").when(F.col("problem").isNotNull(), F.col("problem"))
+              .join(results.withColumn("answered", F.lit(True)), ["conv_id", "call_id"], "full")
+              .unionByName(repeated, allowMissingColumns=True))
+    problem = (F.when(F.col("repeated").isNotNull(), F.col("repeated")).when(F.col("called").isNull(), "no call").when(F.col("problem").isNotNull(), F.col("problem"))
                .when(F.col("level").isNull(), "cycle").when(F.col("answered").isNull(), "no result")
                .when(F.col("result_turn") <= F.col("turn"), "early result"))
     arguments = F.concat(F.lit('"arguments":'), F.col("canonical"))

@@ -242,6 +242,23 @@ def test_tool_calls(spark):
     assert tool_calls.linked_tool_calls(messages.limit(0), tools).count() == 0
 
 
+def test_repeated_tool_calls_and_results_are_returned(spark):
+    # Invented chat turns: one identifier in every turn, one turn stored twice.
+    calls = [(1, 2 * i, "assistant", "", "call_0", "say", json.dumps({"text": f"ask {i}"}), None) for i in range(4)]
+    results = [(1, 2 * i + 1, "tool", f"answer {i}", "call_0", None, None, None) for i in range(4)]
+    rows = [*calls, calls[0], calls[2], *results, results[3], (1, 4, "assistant", "", "call_0", "say", '{"text": "other"}', None)]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, call_id string, tool string, arguments string, after string")
+    got = tool_calls.linked_tool_calls(messages, {"say": [("text", "string", True)]}).collect()
+    texts = lambda problem: sorted((r["turn"], r["result_turn"], r["level"], json.loads(r["line"]).get("arguments", {}).get("text"),
+                                    json.loads(r["line"]).get("result")) for r in got if r["problem"] == problem)
+    assert texts(None) == [(0, 1, 0, "ask 0", "answer 0")]
+    assert texts("repeated call") == [(2, None, None, "ask 1", None), (4, None, None, "ask 2", None), (4, None, None, "other", None),
+                                      (6, None, None, "ask 3", None)]
+    assert sorted((r["result_turn"], json.loads(r["line"])["result"]) for r in got if r["problem"] == "repeated result") == [
+        (3, "answer 1"), (5, "answer 2"), (7, "answer 3")]
+    assert len(got) == 8
+
+
 def test_rows_without_id_are_packed_and_keep_other_ids_exact(spark):
     large = 2 ** 60 + 1
     docs = spark.createDataFrame([(large, "a b"), (None, "a b"), (None, None), (3, "c")], "doc_id long, text string")

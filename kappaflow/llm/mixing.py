@@ -1,4 +1,4 @@
-"""Mixing of sources to target weights by Sainte-Laguë apportionment of equal blocks of words."""
+"""Mixing of sources to target weights by Sainte-Laguë apportionment of words."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kappaflow.llm.blocks import table
 from kappaflow.session import stage
 
-BLOCK_WORDS, SHARDS = 64, 64
+SHARDS = 64
 
 
 def cycled_weights(sources: list[str | None]) -> dict[str | None, float]:
@@ -35,10 +35,10 @@ def targets(sizes: dict[Hashable, int], weights: dict[Hashable, float], most: fl
 
 
 def apportioned(shares: dict[Hashable, float], seats: int, limits: dict[Hashable, int]) -> dict[Hashable, int]:
-    """Whole blocks for each party: block after block goes to the highest quotient share / (2 held + 1).
+    """Whole seats for each party: seat after seat goes to the highest quotient share / (2 held + 1).
 
     Rounding the shares by a divisor that cannot give out too many is a stage of the same
-    sequence, so only the last few blocks are dealt one by one. A party at its limit leaves.
+    sequence, so only the last few seats are dealt one by one. A party at its limit leaves.
     """
     out, left = {k: 0 for k in shares}, seats
     free = [k for k in shares if shares[k] > 0 and limits[k] > 0]
@@ -68,9 +68,10 @@ def mixed_sources(docs: DataFrame, weights: Callable[[list[str | None]], dict[st
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. ``weights`` gets the list of sources, null
     included, and returns a weight for each; so there is one driver row per source and shard.
-    Each source's documents are dealt into ``SHARDS`` shards and ordered by a seeded hash. The blocks
-    of a shard follow each other in that order, and its quota is taken from a seeded first
-    block on, round and round. No document is taken more than ``most`` times.
+    Each source's documents are dealt into ``SHARDS`` shards and ordered by a seeded hash. The shards
+    lie end to end, and the source's quota is taken from a seeded first word on, round and round.
+    So sources of any size get their quota to the word, and those at the limit are taken in full.
+    No document is taken more than ``most`` times.
 
     Returns ``doc_id``, ``size`` (words; null or empty text: 0), ``source_size``, ``target`` and ``taken``
     (words, repeats counted). The same input, weights and seed give the same mix. Documents without
@@ -85,24 +86,28 @@ def mixed_sources(docs: DataFrame, weights: Callable[[list[str | None]], dict[st
         sizes[source] = sizes.get(source, 0) + n
     sizes = {s: sizes[s] for s in sorted(sizes, key=lambda s: (s is None, s or ""))}
     goal = targets(sizes, weights(list(sizes)), most)
-    limit = lambda n: -(-most * n // BLOCK_WORDS)
-    quota = apportioned(goal, round(sum(sizes.values()) / BLOCK_WORDS), {s: limit(n) for s, n in sizes.items()})
+    full = {s: most * n for s, n in sizes.items() if goal[s] == most * n}
+    free = {s: goal[s] for s in sizes if s not in full}
+    quota = full | apportioned(free, sum(sizes.values()) - sum(full.values()), {s: most * sizes[s] for s in free})
     plan = []
     for source, n in sizes.items():
-        own = {shard: held[source, shard] for shard in range(SHARDS) if (source, shard) in held}
-        blocks = apportioned(own, quota[source], {k: limit(x) for k, x in own.items()})
-        plan += [(source, k, n, goal[source], x, min(blocks[k] * BLOCK_WORDS, most * x)) for k, x in own.items()]
+        before = 0
+        for shard in range(SHARDS):
+            if (source, shard) in held:
+                plan.append((source, shard, n, goal[source], before, quota[source]))
+                before += held[source, shard]
     quotas = docs.sparkSession.createDataFrame(
-        plan, "to_source string, to_shard int, source_size long, target double, held long, quota long")
+        plan, "to_source string, to_shard int, source_size long, target double, before long, quota long")
 
-    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id")
+    order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("doc_id", F.lit(seed + 1)), "doc_id", "size")
     placed = (cells.withColumn("start", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
               .join(quotas, F.col("source").eqNullSafe(F.col("to_source")) & (F.col("shard") == F.col("to_shard"))))
-    first = F.expr(f"pmod(xxhash64(source, shard, {seed}), greatest(1, ceil(held / {BLOCK_WORDS}))) * {BLOCK_WORDS}")
-    part = placed.withColumn("first", first).withColumn("rest", F.expr("if(held = 0, 0, quota % held)"))
+    first = F.expr(f"pmod(xxhash64(source, {seed}), greatest(1, source_size))")
+    part = (placed.withColumn("start", F.col("start") + F.col("before")).withColumn("first", first)
+            .withColumn("rest", F.expr("if(source_size = 0, 0, quota % source_size)")))
     overlap = "greatest(0, least(start + size, first + rest - {0}) - greatest(start, first - {0}))"
     return part.select("doc_id", "size", "source_size", "target", F.expr(
-        f"if(held = 0, 0, quota div held * size + {overlap.format(0)} + {overlap.format('held')})").cast("long").alias("taken"))
+        f"if(source_size = 0, 0, quota div source_size * size + {overlap.format(0)} + {overlap.format('source_size')})").cast("long").alias("taken"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

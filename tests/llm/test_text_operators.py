@@ -98,11 +98,21 @@ def test_mix_meets_targets(spark):
     assert sum(want.values()) == pytest.approx(sum(sizes.values()))
     for i, _, source, _ in rows:
         assert (got[i]["source_size"], got[i]["target"]) == (sizes[source], pytest.approx(want[source]))
-    assert all(abs(taken[s] - want[s]) <= 0.02 * want[s] + 2 * mixing.BLOCK_WORDS for s in sizes)
+    assert all(abs(taken[s] - want[s]) <= 1 for s in sizes)
     assert mixing.mixed_sources(docs.limit(0)).count() == 0
     assert {r["taken"] for r in mixing.mixed_sources(docs.where("text = ''")).collect()} == {0}
 
 
+def test_mix_takes_small_sources_in_full(spark):
+    """Sources of few short texts, the smallest below ten words, beside a large one."""
+    sizes = {"a": [500] * 40, "b": [10] * 64, "c": [8] * 30, "d": [3]}
+    rows = [(source, n) for source, each in sizes.items() for n in each]
+    docs = spark.createDataFrame([(i, "w " * n, source) for i, (source, n) in enumerate(rows)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["taken"] for r in mixing.mixed_sources(docs).collect()}
+    assert all(got[i] == 3 * n for i, (source, n) in enumerate(rows) if source != "a")
+    assert sum(got.values()) == sum(n for _, n in rows)
+
+
 def test_excess_is_shared_again_until_nobody_is_above():
     assert mixing.targets({"a": 1, "b": 10, "c": 100}, {"a": 5, "b": 5, "c": 1}, 3) == {"a": 3.0, "b": 30.0, "c": 78.0}
 
@@ -290,5 +300,5 @@ def test_pipeline_mix_rounds_without_favour(spark):
     """Sources of one document that should come 0.5, 1 and 1.5 times: halves go either way."""
     got = counted_mix(spark, {f"{i:02}": [100] for i in range(90)})
     copies = [[n for source, n in got if int(source) % 3 == k] for k in range(3)]
-    assert (set(copies[0]), set(copies[2])) == ({0, 1}, {1, 2})
+    assert [set(c) for c in copies] == [{0, 1}, {1}, {1, 2}]
     assert abs(sum(map(sum, copies)) - 90) <= 12

@@ -21,8 +21,14 @@ ROUNDING_SEED = 29
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier, fitted on the folder's labels, rejects."""
-    scores = score_quality(docs, table(spark, data_dir, "labels"))
+    """Drop the documents that the quality classifier, fitted on the folder's labels, rejects.
+
+    Where the labels teach it nothing, as when there are none or all are alike, every text has the same score
+    and all documents stay.
+    """
+    scores = stage(score_quality(docs, table(spark, data_dir, "labels")))
+    if scores.agg(F.min("score").eqNullSafe(F.max("score"))).first()[0]:
+        return docs
     return with_ids(docs, scores.where("predicted = 0").select("doc_id"), "doc_id", "left_anti")
 
 

@@ -302,3 +302,11 @@ def test_pipeline_mix_rounds_without_favour(spark):
     copies = [[n for source, n in got if int(source) % 3 == k] for k in range(3)]
     assert [set(c) for c in copies] == [{0, 1}, {1}, {1, 2}]
     assert abs(sum(map(sum, copies)) - 90) <= 12
+
+
+def test_pipeline_keeps_documents_without_usable_labels(spark, tmp_path):
+    import corpus_pipeline
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts())], "doc_id long, text string")
+    for name, marks in (("none", []), ("alike", [(i, 0) for i in range(len(odd_texts()))]), ("others", [(10 ** 6, 1), (10 ** 6 + 1, 0)])):
+        spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.reject_low_quality(spark, docs, f"{tmp_path}/{name}").count() == len(odd_texts())

@@ -33,8 +33,13 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return with_ids(docs, exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each group of equal texts, and one row of it where rows with an id are repeated."""
+    left = with_ids(docs, exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
+    several = stage(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if several.isEmpty():
+        return left
+    once = with_ids(left, several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return with_ids(left, several, "doc_id", "left_anti").union(once)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

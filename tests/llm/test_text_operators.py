@@ -310,3 +310,11 @@ def test_pipeline_keeps_documents_without_usable_labels(spark, tmp_path):
     for name, marks in (("none", []), ("alike", [(i, 0) for i in range(len(odd_texts()))]), ("others", [(10 ** 6, 1), (10 ** 6 + 1, 0)])):
         spark.createDataFrame(marks, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
         assert corpus_pipeline.reject_low_quality(spark, docs, f"{tmp_path}/{name}").count() == len(odd_texts())
+
+
+def test_pipeline_keeps_one_of_repeated_rows(spark):
+    import corpus_pipeline
+    rows = [(1, "a b"), (1, "a b"), (2, "a b"), (3, "c"), (4, "d"), (4, "d"), (None, "e"), (None, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == [(2, "a b"), (3, "c"), (4, "d"), (None, "e"), (None, "e")]

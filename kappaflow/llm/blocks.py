@@ -23,6 +23,21 @@ def table(spark, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def query_blocks(items: DataFrame, block_chars: int = 1 << 23) -> Iterator[list[tuple[str, bytes]]]:
+    """The different items (``item_id`` as text, ``text``) in blocks of about ``block_chars`` characters each.
+
+    A stated set of queries is compared with all rows block by block, so neither the driver nor a task holds more
+    than one block of it, however large the set.
+    """
+    texts = items.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text")).distinct()
+    blocks = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
+    for i in range(blocks):
+        part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).sort("item_id", "text")
+        rows = [(r["item_id"], r["text"].encode()) for r in part.collect()]
+        if rows:
+            yield rows
+
+
 def tiled(df: DataFrame, row_id: str, blocks: Column) -> DataFrame:
     """Deal every row into one of ``blocks`` blocks of its group and copy it to the block's tiles.
 

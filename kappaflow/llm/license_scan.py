@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kappaflow.llm.blocks import table
+from kappaflow.llm.words import alphanumeric
 
 #: Phrases that name a licence, as words.
 PHRASES = {
@@ -34,15 +35,9 @@ TEMPLATES = {
     "cc-by": "This work is licensed under a Creative Commons Attribution International License",
 }
 
-#: Bytes of words (digits, a-z and all above ASCII) stay, A-Z are lower-cased, others part words.
-_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 _BLANK_LINES = re.compile(rb"\n[ \t\r]*\n")
 
 
-def words(text: bytes) -> list[bytes]:
-    return text.translate(_WORD_BYTES).split()
-
-
 def phrase_places(all_words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
     """Word positions at which a phrase starts, with its label."""
     joined = b" " + b" ".join(all_words) + b" "
@@ -63,7 +58,7 @@ class Templates:
     """
 
     def __init__(self, texts: dict[str, str], counts: dict[bytes, int], threshold: float) -> None:
-        sets = {label: {*words(text.encode())} for label, text in texts.items()}
+        sets = {label: {*alphanumeric(text.encode())} for label, text in texts.items()}
         every = sorted(set().union(*sets.values()), key=lambda w: (counts.get(w, 0), w))
         self.rank = {w: i for i, w in enumerate(every)}
         self.sets = {label: (s, math.ceil(threshold * len(s) - 1e-9)) for label, s in sets.items()}
@@ -102,14 +97,14 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
     matching template, else 0.
     """
     phrases, templates = phrases or PHRASES, templates or TEMPLATES
-    sought = set().union(*(words(t.encode()) for t in templates.values()))
+    sought = set().union(*(alphanumeric(t.encode()) for t in templates.values()))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[bytes] = Counter()
         for batch in batches:
             for text in batch.column(0):
-                found.update(sought.intersection(words(text.as_py())))
+                found.update(sought.intersection(alphanumeric(text.as_py())))
         yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
     totals = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -120,12 +115,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templa
             out = []
             for text in batch.column(1):
                 text = text.as_py()
-                found_words = words(text)
+                found_words = alphanumeric(text)
                 found = phrase_places(found_words, phrases)
                 shares: dict[str, float] = {}
                 if not index.prefix.keys().isdisjoint(found_words):
                     for block in _BLANK_LINES.split(text):
-                        for label, share in index.matches(set(words(block))).items():
+                        for label, share in index.matches(set(alphanumeric(block))).items():
                             shares[label] = max(share, shares.get(label, 0.0))
                 starts, base = [x[0] for x in found], {x[1] for x in found}
                 out.append((len(found_words), len(found), min(starts, default=None), max(starts, default=None),

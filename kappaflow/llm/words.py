@@ -6,6 +6,13 @@ import numpy as np
 import xxhash
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of alphanumeric words (digits, a-z and all above ASCII) stay, A-Z are lower-cased, others part words.
+_WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+
+
+def alphanumeric(text: bytes | None) -> list[bytes]:
+    """Lower-cased words of ASCII letters, digits and all characters above ASCII."""
+    return (text or b"").translate(_WORD_BYTES).split()
 
 
 class WordHashes(dict):

@@ -1,18 +1,22 @@
 """Trained text models: encoding composed texts, scoring them, and the submission built on the scores.
 
-An encoder is a table of one vector per known word (``encoder_tokens``), a regressor
-a linear head on the mean word vector of one text variant (``text_regressors``).
-A linear head averages like a number, so the heads of all seeds and folds are
-averaged first and every text is scored once.
+Any trained encoder or regressor can run here as a ``TextModel``. Those that come as tables are read from
+there: an encoder is one vector per known word (``encoder_tokens``), a regressor a linear head on the
+encoded text of one variant (``text_regressors``). A linear head averages like a number, so the heads of
+all seeds and folds are averaged first and every text is scored once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kappaflow.functions.text import TEXT_VARIANTS
 from kappaflow.operators.calibration import DEFAULT_CUTS, cut_label, tune_cuts
+from kappaflow.operators.encoders import TextModel, apply_model, word_vector_models
 from kappaflow.operators.linear import dot_score
 from kappaflow.plans import common as C
 from kappaflow.plans.features import compose_texts, papers_with_folds
@@ -23,7 +27,6 @@ from kappaflow.sources.runs import load_template
 from kappaflow.sources.tables import read_table
 from kappaflow.sources.writers import materialize, write_parquet
 
-WORD = r"[\p{L}\p{N}]+"
 CUTS = ["cut1", "cut2", "cut3", "cut4"]
 
 
@@ -37,37 +40,35 @@ def vector_width(df: DataFrame, vector: str) -> int:
     return df.agg(F.max(F.size(vector))).first()[0] or 0
 
 
-def encode_texts(texts: DataFrame, tokens: DataFrame) -> DataFrame:
-    """(id, encoder, variant, n_words, vec): mean vector of the known words of each text.
+def encode_texts(texts: DataFrame, encoders: dict[str, TextModel], reads: set[tuple[str, str]] | None = None) -> DataFrame:
+    """(id, encoder, variant, vec): every text (id, variant, text) as each encoder sees it; null without a known token.
 
-    ``texts``: (id, variant, text). ``tokens``: (encoder, variant, token, vec), the words
-    that each encoder knows, for the variants it is to read. A text without known words
-    gets zeros.
+    ``reads`` limits which encoder reads which variant. Encoders run one after the other, each in batches.
     """
-    width = vector_width(tokens, "vec")
-    # The empty word stands in every text and adds nothing, so no text is lost.
-    empty = tokens.groupBy("encoder", "variant").agg(F.lit("").alias("token"), F.max(F.size("vec")).alias("d"))
-    known = tokens.select("encoder", "variant", "token", "vec").unionByName(
-        empty.select("encoder", "variant", "token", F.expr("array_repeat(0f, d)").alias("vec")))
-    words = F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))
-    sums = (texts.select("id", "variant", F.explode(words).alias("token"))
-            .join(known, ["variant", "token"])
-            .groupBy("id", "encoder", "variant")
-            .agg(F.count_if(F.col("token") != "").alias("n_words"), array_of(F.sum, "vec", width).alias("s")))
-    return sums.select("id", "encoder", "variant", "n_words",
-                       F.transform("s", lambda x: x / F.greatest(F.col("n_words"), F.lit(1))).alias("vec"))
+    parts = []
+    for name, model in encoders.items():
+        own = texts if reads is None else texts.where(F.col("variant").isin([v for e, v in reads if e == name]))
+        parts.append(apply_model(own.select("id", "variant", "text"), model)
+                     .select("id", F.lit(name).alias("encoder"), "variant", "vec"))
+    return reduce(DataFrame.union, parts)
+
 
+def stored_encoders(spark: SparkSession, data_dir: str) -> dict[str, tuple[TextModel, int]]:
+    """The encoders of the data folder, with the width of their vectors."""
+    tokens = read_table(spark, data_dir, "encoder_tokens").groupBy("encoder", "token").agg(F.min("vec").alias("vec"))
+    return word_vector_models(tokens)
 
-def encoder_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(encoder, token, vec) without repeated rows."""
-    return (read_table(spark, data_dir, "encoder_tokens").groupBy("encoder", "token")
-            .agg(F.min("vec").alias("vec")))
 
+def embed_texts(spark: SparkSession, data_dir: str, encoders: dict[str, tuple[TextModel, int]] | None = None) -> DataFrame:
+    """(id, encoder, variant, vec): one pooled vector per paper, trained encoder and text variant.
 
-def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, encoder, variant, vec): one pooled vector per paper, trained encoder and text variant."""
-    words = encoder_words(spark, data_dir).withColumn("variant", F.explode(F.array(*[F.lit(v) for v in TEXT_VARIANTS])))
-    return encode_texts(compose_texts(spark, data_dir), words).select("id", "encoder", "variant", "vec")
+    ``encoders`` are any text models with the width of their vectors, by default those of the data folder.
+    A text without a known token gets zeros.
+    """
+    encoders = encoders or stored_encoders(spark, data_dir)
+    vectors = encode_texts(stage(compose_texts(spark, data_dir)), {name: model for name, (model, _) in encoders.items()})
+    width = F.create_map(*(F.lit(x) for name, (_, width) in encoders.items() for x in (name, width)))
+    return vectors.select("id", "encoder", "variant", F.coalesce("vec", F.array_repeat(F.lit(0.0), width[F.col("encoder")])).alias("vec"))
 
 
 def run_embed_texts(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
@@ -83,26 +84,49 @@ def averaged_heads(regressors: DataFrame) -> DataFrame:
             .agg(array_of(F.avg, "weights", vector_width(heads, "weights")).alias("w"), F.avg("bias").alias("b")))
 
 
-def score_papers(papers: DataFrame, texts: DataFrame, tokens: DataFrame, regressors: DataFrame) -> DataFrame:
-    """(model, id, split, score) of trained regressors on the texts of ``papers`` (id, split, fold).
+def score_papers(papers: DataFrame, texts: DataFrame, encoders: dict[str, TextModel], regressors: DataFrame) -> DataFrame:
+    """(model, id, split, score) of trained linear heads on the texts of ``papers`` (id, split, fold).
 
     A training paper is scored by the heads that did not see its fold, a test paper by
-    all heads. A text without any word that the encoder knows has a null score.
+    all heads. A text without any token that the encoder knows has a null score.
     """
-    heads = averaged_heads(regressors)
-    read = heads.select("encoder", "variant").distinct()
-    vectors = encode_texts(texts.join(read.select("variant").distinct(), "variant", "left_semi"),
-                           tokens.join(read, "encoder"))
+    heads = stage(averaged_heads(regressors))
+    reads = {(r["encoder"], r["variant"]) for r in heads.select("encoder", "variant").distinct().collect()}
+    vectors = encode_texts(texts, {name: model for name, model in encoders.items() if name in {e for e, _ in reads}}, reads)
     return (papers.select("id", "split", F.coalesce("fold", F.lit(-1)).alias("fold")).join(vectors, "id")
             .join(heads, ["encoder", "variant", "fold"])
-            .select("model", "id", "split",
-                    F.when(F.col("n_words") > 0, dot_score("vec", F.col("w"), F.col("b"))).alias("score")))
+            .select("model", "id", "split", dot_score("vec", F.col("w"), F.col("b")).alias("score")))
+
+
+@dataclass(frozen=True)
+class Regressor:
+    """A trained model that turns a text of one variant into a score, and the fold that it has not seen."""
+
+    name: str
+    variant: str
+    fold: int
+    model: TextModel
+
+
+def score_with_regressors(papers: DataFrame, texts: DataFrame, regressors: list[Regressor]) -> DataFrame:
+    """(model, id, split, score) of any trained regressors, such as fine-tuned networks, on the texts of ``papers``.
+
+    A training paper gets the mean score of the seeds that did not see its fold, a test paper that of
+    all regressors of a name. Each regressor reads only the texts that it has to score.
+    """
+    rows = stage(papers.select("id", "split", "fold").join(texts, "id"))
+    parts = []
+    for r in regressors:
+        own = rows.where((F.col("variant") == r.variant) & (F.col("fold").isNull() | (F.col("fold") == r.fold)))
+        parts.append(apply_model(own.select("id", "split", "text"), r.model).select(F.lit(r.name).alias("model"), "id", "split", F.get("vec", F.lit(0)).alias("score")))
+    return reduce(DataFrame.union, parts).groupBy("model", "id", "split").agg(F.avg("score").alias("score"))
 
 
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, id, split, score): trained text regressors applied to every accepted paper."""
-    return score_papers(papers_with_folds(spark, data_dir), compose_texts(spark, data_dir),
-                        encoder_words(spark, data_dir), read_table(spark, data_dir, "text_regressors"))
+    encoders = {name: model for name, (model, _) in stored_encoders(spark, data_dir).items()}
+    return score_papers(papers_with_folds(spark, data_dir), stage(compose_texts(spark, data_dir)), encoders,
+                        read_table(spark, data_dir, "text_regressors"))
 
 
 # ---------------------------------------------------------------- submission

@@ -1,5 +1,6 @@
 """Trained encoders and regressors against plain Python over small made-up models and texts."""
 
+import os
 import re
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kappaflow.functions.text import is_frontmatter_broad
+from kappaflow.operators.encoders import TextModel, word_vector_models
 from kappaflow.plans import common as C, texts as X
 from kappaflow.plans.vectors import pool_states
 from kappaflow.sources.runs import load_template
@@ -24,21 +26,75 @@ def mean_vector(encoder, text):
 def frames(spark):
     tokens = spark.createDataFrame([(*k, v) for k, v in WORDS.items()], "encoder string, token string, vec array<float>")
     texts = spark.createDataFrame([(i, "v", t) for i, t in TEXTS.items()], "id bigint, variant string, text string")
-    return tokens, texts
+    return {name: model for name, (model, _) in word_vector_models(tokens).items()}, texts
 
 
 def test_every_text_gets_the_mean_of_its_known_words(spark):
-    tokens, texts = frames(spark)
-    got = {(r.id, r.encoder): r for r in X.encode_texts(texts, tokens.withColumn("variant", F.lit("v"))).collect()}
+    encoders, texts = frames(spark)
+    got = {(r.id, r.encoder): r.vec for r in X.encode_texts(texts, encoders).collect()}
     assert len(got) == 2 * len(TEXTS)
-    for (i, encoder), r in got.items():
+    for (i, encoder), vec in got.items():
         want = mean_vector(encoder, TEXTS[i])
-        assert r.vec == pytest.approx(np.zeros(2 if encoder == "e1" else 3) if want is None else want)
-        assert (r.n_words == 0) == (want is None)
+        assert vec == (want if want is None else pytest.approx(want))
+
+
+def letters(log, width=2):
+    """A made-up network: a recurrence over letters, so that order, cuts and padding would all show."""
+    class Letters:
+        def __init__(self):
+            with open(f"{log}/{os.getpid()}", "a") as f:
+                f.write("x")
+
+        def tokenize(self, text):
+            return [ord(c) for c in text]
+
+        def run(self, batch):
+            longest = max(map(len, batch))
+            assert len(batch) == 1 or len(batch) * longest <= 64
+            state = np.zeros((len(batch), width))
+            for i in range(longest):
+                for row, tokens in zip(state, batch):
+                    if i < len(tokens):
+                        row[:] = np.sin(row * 3 + tokens[i] + np.arange(width))
+            return state
+
+    return Letters
+
+
+def plain_run(text, limit, width=2):
+    state = np.zeros(width)
+    for c in text[:limit]:
+        state = np.sin(state * 3 + ord(c) + np.arange(width))
+    return state
+
+
+def test_any_encoder_runs_in_batches_and_is_loaded_once_per_worker(spark, tmp_path):
+    rng = np.random.default_rng(1)
+    texts = [None, "", "é", *("".join(map(chr, rng.integers(97, 123, rng.integers(1, 60)))) for _ in range(200))]
+    rows = spark.createDataFrame([(i, "v", t) for i, t in enumerate(texts)], "id bigint, variant string, text string")
+    model = TextModel("letters", letters(tmp_path), max_tokens=20, batch_tokens=64)
+    for _ in range(2):
+        got = {r.id: r.vec for r in X.encode_texts(rows.repartition(16), {"letters": model}).collect()}
+        for i, text in enumerate(texts):
+            assert got[i] == (pytest.approx(plain_run(text, 20)) if text else None)
+    assert {f.read_text() for f in tmp_path.iterdir()} == {"x"}
+
+
+def test_any_regressor_scores_the_papers_that_it_has_not_seen(spark, tmp_path):
+    def regressor(fold, limit):  # seeds differ in how much they read
+        return X.Regressor("net", "v", fold, TextModel(f"net {fold} {limit}", letters(tmp_path, 1), limit, 64))
+    texts = spark.createDataFrame([(i, v, t) for i, t in TEXTS.items() for v in ("v", "other")], "id bigint, variant string, text string")
+    folds = {1: 0, 2: 1, 3: None, 4: None, 5: 1}
+    papers = spark.createDataFrame([(i, "public" if f is None else "train", f) for i, f in folds.items()], "id bigint, split string, fold int")
+    seeds = [(0, 2), (0, 4), (1, 1), (1, 3)]
+    got = {r.id: r.score for r in X.score_with_regressors(papers, texts, [regressor(*s) for s in seeds]).collect()}
+    for i, fold in folds.items():
+        used = [plain_run(TEXTS[i], limit, 1)[0] for f, limit in seeds if fold in (None, f)] if TEXTS[i] else None
+        assert got[i] == (used and pytest.approx(np.mean(used)))
 
 
 def test_training_papers_are_scored_by_heads_that_held_them_out(spark):
-    tokens, texts = frames(spark)
+    encoders, texts = frames(spark)
     rng = np.random.default_rng(3)
     heads = [(m, e, "v", f, s, float(rng.normal()), rng.normal(size=d).tolist())
              for m, e, d in (("m1", "e1", 2), ("m2", "e2", 3)) for f in range(2) for s in (7, 8)]
@@ -46,7 +102,7 @@ def test_training_papers_are_scored_by_heads_that_held_them_out(spark):
                                                           "seed int, bias double, weights array<float>")
     papers = {1: ("train", 0), 2: ("train", 1), 3: ("public", None), 4: ("private", None), 5: ("train", 1)}
     rows = spark.createDataFrame([(i, *p) for i, p in papers.items()], "id bigint, split string, fold int")
-    got = X.score_papers(rows, texts, tokens, regressors).collect()
+    got = X.score_papers(rows, texts, encoders, regressors).collect()
     assert len(got) == 2 * len(papers)
     for r in got:
         encoder = "e1" if r.model == "m1" else "e2"

@@ -3,9 +3,8 @@
 For dense features of modest width d (stored scores, embeddings), every
 ridge fit -- any fold, any penalty, standardized or not -- is a function of
 the sums n, sum x, sum x x', sum y, sum x y over its fitting rows. Spark
-computes those sums once per (group, fold) with one partial aggregation per
-partition (``mapInPandas`` emits one (d+2)^2 block per group and partition,
-summed by a groupBy), and the fitting set of fold f is "all folds minus f".
+computes those sums once per (group, fold): every partition makes one matrix of (d+2)^2 numbers per group,
+and the matrices of a group are added up on an executor. The fitting set of fold f is "all folds minus f".
 Only d x d systems are solved on the Spark driver; their coefficients return as a
 small table and every row is scored with a native array expression.
 """
@@ -54,18 +53,29 @@ def gram_sums(df: DataFrame, group_cols, x: str, y: str) -> dict:
                           + [T.StructField("__gram", T.ArrayType(T.DoubleType()))])
     rows = df.select(*group_cols, F.col(x).alias("x"), F.col(y).cast("double").alias("y"))
     parts = rows.mapInPandas(_gram_fn(group_cols), schema)
-    summed = (parts.select(*group_cols, F.size("__gram").alias("size"), F.posexplode("__gram").alias("pos", "v"))
-              .groupBy(*group_cols, "size", "pos").agg(F.sum("v").alias("v")))
+    summed = (parts.repartition(*group_cols) if group_cols else parts.repartition(1)).mapInPandas(_added(group_cols), schema)
     out = {}
     for r in summed.collect():
         key = tuple(r[c] for c in group_cols)
-        held = out.setdefault(key, np.zeros(r["size"]))
-        if len(held) != r["size"]:
+        if key in out:
             raise ValueError(f"vectors of different width in {dict(zip(group_cols, key))}")
-        held[r["pos"]] = r["v"]
+        out[key] = np.array(r["__gram"])
     return {k: v.reshape(math.isqrt(len(v)), -1) for k, v in out.items()}
 
 
+def _added(group_cols):
+    """Add up the matrices of each group; those of another size stay apart."""
+    def run(batches):
+        sums = {}
+        for pdf in batches:
+            for *key, gram in pdf.itertuples(index=False):
+                key = (*key, len(gram))
+                sums[key] = sums.get(key, 0) + gram
+        yield pd.DataFrame([(*key[:-1], gram) for key, gram in sums.items()], columns=[*group_cols, "__gram"])
+
+    return run
+
+
 def deviations(sums: np.ndarray, squares: np.ndarray, n: float) -> tuple[np.ndarray, np.ndarray]:
     """Population deviation of each column (0 becomes 1), and which columns are constant.
 

@@ -4,8 +4,6 @@ the first- and second-stage model sets and the rebuilt submission."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,13 +13,13 @@ from kappaflow.operators.folds import DEFAULT_SEEDS, stratified_folds
 from kappaflow.operators.validation import compare_keyed
 from kappaflow.operators.linear import (coefficient_table, dot_score, fold_complements, gram_sums,
                                         ridge_from_gram)
+from kappaflow.operators.trees import Boosting, boosted_scores
 from kappaflow.plans import common as C
 from kappaflow.plans.features import FOLD_IDS, fold_mean_encode, metadata_frame, papers_with_folds, target_encode
 from kappaflow.plans.scores import with_subsets
 from kappaflow.plans.submissions import calibrated_template
-from kappaflow.plans.text_models import (TFIDF_RIDGE_PRESETS, _fold_matrix, _fold_rows, block_weights,
-                                         fold_models, logistic_fit, tfidf_logistic, tfidf_ridge_scores,
-                                         tfidf_svd)
+from kappaflow.plans.text_models import (TFIDF_RIDGE_PRESETS, block_weights, tfidf_logistic, tfidf_logistic_scores,
+                                         tfidf_ridge_scores, tfidf_svd)
 from kappaflow.plans.vectors import (embedding_logistic, embedding_ridge, embedding_svd, knn_label_mean,
                                      knn_weighted, unscaled_embedding_ridge, vector_rows)
 from kappaflow.session import stage
@@ -214,10 +212,6 @@ def ablation(train: DataFrame, models: list[str], alpha: float = 1.0) -> DataFra
 
 # ---------------------------------------------------------------- boosted trees
 
-GBT_PARAMS = dict(maxIter=100, stepSize=0.1, maxDepth=5, minInstancesPerNode=20,
-                  featureSubsetStrategy="0.7", subsamplingRate=0.8, seed=42)
-
-
 def _component_array(df: DataFrame, n: int, name: str) -> DataFrame:
     """(id, name): components 1..n as an array (0 where missing)."""
     m = df.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("component", "value"))).alias("m"))
@@ -239,17 +233,13 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     zeros32 = F.array_repeat(F.lit(0.0), 32)
     zeros64 = F.array_repeat(F.lit(0.0), 64)
     feats = stage(base.join(enc, "id").select(
-        "id", "split", "label", "own_fold", "fold",
-        array_to_vector(F.concat("meta", F.coalesce("tsvd", zeros64), F.coalesce("esvd", zeros32),
-                                 F.array(F.col("value")))).alias("features")))
-
-    def fit(train):
-        m = GBTRegressor(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(
-            train.withColumn("label", F.col("label").cast("double")))
-        return lambda df: m.transform(df).withColumn(
-            "score", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0)))
+        F.col("fold").alias("model"), "id", "split", F.col("label").cast("double").alias("y"),
+        ((F.col("split") == "train") & (F.col("own_fold") != F.col("fold"))).alias("fits"),
+        F.concat("meta", F.coalesce("tsvd", zeros64), F.coalesce("esvd", zeros32), F.array(F.col("value"))).alias("features"))
+        .where("model >= 0"))
 
-    return fold_models(feats, fit, "boosted_trees_meta")
+    return (boosted_scores(feats, len(FOLD_IDS), Boosting()).groupBy("id", "split").agg(F.avg("score").alias("score"))
+            .select(F.lit("boosted_trees_meta").alias("model"), "id", "split", "score"))
 
 
 def boosted_trees_meta(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +327,7 @@ def stage2_base_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     presets = {"word_ridge": [("word", 1, 2, 2, 50000)], "char_ridge": [("char", 3, 5, 3, 80000)]}
     parts = [tfidf_ridge_scores(papers, presets)]
     bw = [block_weights(papers, "word", 1, 2, 2, 50000), block_weights(papers, "char", 3, 5, 3, 80000)]
-    parts.append(fold_models(_fold_rows(papers, _fold_matrix(papers, bw)), logistic_fit(3.0, False, 300),
-                             "wc_logreg"))
+    parts.append(tfidf_logistic_scores(papers, bw, "wc_logreg", 3.0, False))
     heads = unscaled_embedding_ridge(vector_rows(spark, data_dir, pairs=STAGE2_PAIRS), 1.0)
     parts.append(heads.withColumn("model", F.concat(F.lit("s2_"), "model")))
     for enc, var in STAGE2_PAIRS:

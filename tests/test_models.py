@@ -2,12 +2,10 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 
 from kappaflow.operators.calibration import SEARCH_STARTS, tune_cuts
 from kappaflow.operators.linear import feature_stats, gram_sums, ridge_from_gram
 from kappaflow.operators.neighbors import nearest
-from kappaflow.plans.text_models import ridge_fit
 
 
 def np_qwk(a, b):
@@ -104,18 +102,6 @@ def test_width_may_differ_between_groups_but_not_within(spark):
         gram_sums(mixed, ["k"], "x", "y")
 
 
-def test_spark_ridge_penalty_mapping(spark):
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(200, 4))
-    y = x @ np.array([1.0, -2.0, 0.5, 0.0]) + 3 + rng.normal(size=200)
-    df = spark.createDataFrame([(x[i].tolist(), float(y[i])) for i in range(200)], "x array<double>, label double")
-    df = df.withColumn("features", array_to_vector("x"))
-    model = ridge_fit(3.0, max_iter=500)(df)
-    got = np.array([r["score"] for r in model(df).collect()])
-    w, b = np_ridge(x, y, 3.0, False)
-    assert got == pytest.approx(x @ w + b, abs=1e-3)
-
-
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     v = rng.normal(size=(60, 5))
@@ -223,7 +209,7 @@ def test_embedding_ridge_matches_numpy(spark, data_root):
     assert max(abs(got[i] - expected[i]) for i in got) < 1e-6
 
 
-def test_tfidf_word_ridge_close_to_numpy(spark, data_root):
+def test_tfidf_ridge_equals_the_closed_form(spark, data_root):
     from kappaflow.plans.features import papers_with_folds
     from kappaflow.plans.text_models import tfidf_ridge_scores, tfidf_vectors
     data_dir = f"{data_root}/sf0.001"
@@ -250,32 +236,62 @@ def test_tfidf_word_ridge_close_to_numpy(spark, data_root):
     got = {r["id"]: r["score"] for r in tfidf_ridge_scores(
         papers, {"tfidf_word_a3.0": [("word", 1, 3, 2, 50000)]}).collect()}
     assert set(got) == set(expected)
-    assert max(abs(got[i] - expected[i]) for i in got) < 1e-2
+    assert max(abs(got[i] - expected[i]) for i in got) < 1e-7
 
 
-def test_logistic_head_is_stationary(spark):
-    from kappaflow.plans.vectors import fit_logistic
-    rng = np.random.default_rng(9)
-    n, d = 300, 4
-    x = rng.normal(size=(n, d))
-    y = np.clip(np.round(2.5 + x[:, 0] + 0.5 * rng.normal(size=n)), 1, 5).astype(int)
-    df = spark.createDataFrame([(x[i].tolist(), int(y[i])) for i in range(n)], "x array<double>, label int")
-    df = df.withColumn("features", array_to_vector("x"))
-    model = fit_logistic(df, "features", 2.0, True, 500)
-    W = model.coefficientMatrix.toArray()          # classes x d, classes 1..5 as 0..4
-    b = model.interceptVector.toArray()
+def logistic_gradient(x, y, w, c, balanced):
+    """Largest element of the gradient of the penalized objective, relative to the sum of its terms."""
     counts = np.bincount(y - 1, minlength=5)
-    wts = n / (5 * counts[y - 1])
-    z = x @ W.T + b
-    p = np.exp(z - z.max(axis=1, keepdims=True))
-    p /= p.sum(axis=1, keepdims=True)
-    onehot = np.eye(5)[y - 1]
-    resid = (p - onehot) * wts[:, None]
-    grad_w = W + 2.0 * resid.T @ x
-    grad_b = 2.0 * resid.sum(axis=0)
-    scale = 2.0 * np.abs(wts[:, None] * x).sum()
-    assert np.abs(grad_w).max() / scale < 1e-4
-    assert np.abs(grad_b).max() / scale < 1e-4
+    weight = len(y) / (5 * counts[y - 1]) if balanced else np.ones(len(y))
+    z = x @ w[:, :-1].T + w[:, -1]
+    p = np.exp(z - z.max(1, keepdims=True))
+    residual = c * (p / p.sum(1, keepdims=True) - np.eye(5)[y - 1]) * weight[:, None]
+    return max(np.abs(w[:, :-1] + residual.T @ x).max() / c, np.abs(residual.sum(0)).max() / c) / np.abs(weight[:, None] * x).sum()
+
+
+@pytest.mark.parametrize("balanced", [True, False])
+def test_sparse_models_are_optimal(spark, balanced):
+    from kappaflow.operators.passes import fit_logistic, fit_ridge
+    rng = np.random.default_rng(9)
+    x = np.where(rng.random((700, 40)) < 0.2, rng.random((700, 40)), 0)
+    y = np.clip(np.round(2 + 3 * x[:, 0] + 2 * x[:, 1] + 0.8 * rng.normal(size=700)), 1, 5).astype(int)
+    model = rng.integers(0, 3, 700)
+    rows = spark.createDataFrame([(int(m), float(k), np.flatnonzero(r).tolist(), r[r > 0].tolist()) for m, k, r in zip(model, y, x)],
+                                 "model int, y double, indices array<int>, values array<double>").repartition(5)
+    logistic, ridge = fit_logistic(rows, 3, 40, 2.0, balanced), fit_ridge(rows, 3, 40, 3.0)
+    for m in range(3):
+        own = model == m
+        assert logistic_gradient(x[own], y[own], logistic[m], 2.0, balanced) < 1e-7
+        w, b = np_ridge(x[own], y[own].astype(float), 3.0, False)
+        assert ridge[m] == pytest.approx(np.append(w, b), abs=1e-9)
+
+
+def test_dense_logistic_heads_are_optimal_and_score_like_numpy(spark, data_root):
+    from kappaflow.plans.vectors import embedding_logistic, vector_rows
+    data_dir = f"{data_root}/sf0.01"
+    rows = vector_rows(spark, data_dir, "enc_sci", "title").toPandas()
+    x, y, fold = np.stack(rows["unit"]).astype(float), rows["label"].fillna(0).to_numpy(int), rows["fold"].fillna(-1).to_numpy(int)
+    got = {r["id"]: r["score"] for r in embedding_logistic(spark, data_dir, [("enc_sci", "title")]).collect()}
+    train = (rows["split"] == "train").to_numpy()
+    scores = np.full((5, len(rows)), np.nan)
+    for f in range(5):
+        fit = train & (fold != f)
+        mean, deviation = x[fit].mean(0), x[fit].std(0)
+        z, w = (x - mean) / deviation, np.zeros((5, 65))
+        weight = fit.sum() / (5 * np.bincount(y[fit] - 1, minlength=5)[y[fit] - 1])
+        one = np.column_stack([z, np.ones(len(z))])
+        penalty = np.diag(np.tile(np.append(np.ones(64), 0), 5))
+        for _ in range(30):  # Newton's method
+            p = np.exp(one[fit] @ w.T)
+            p /= p.sum(1, keepdims=True)
+            slope = 2 * ((p - np.eye(5)[y[fit] - 1]) * weight[:, None]).T @ one[fit] + w * np.append(np.ones(64), 0)
+            bend = np.block([[2 * (one[fit] * (weight * p[:, a] * ((a == b) - p[:, b]))[:, None]).T @ one[fit] for b in range(5)] for a in range(5)])
+            w -= np.linalg.lstsq(bend + penalty, slope.ravel(), rcond=None)[0].reshape(5, 65)
+        p = np.exp(one @ w.T)
+        scores[f] = np.where(train & (fold != f), np.nan, (p * np.arange(1, 6)).sum(1) / p.sum(1))
+    want = np.nanmean(scores, 0)
+    assert set(got) == set(rows["id"])
+    assert max(abs(got[i] - s) for i, s in zip(rows["id"], want)) < 1e-5
 
 
 def test_embedding_svd_matches_numpy(spark, data_root):

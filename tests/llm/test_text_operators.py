@@ -164,16 +164,43 @@ def test_licences(spark):
 
 
 def test_template_join_equals_brute_force():
+    """A template matches if some stretch of words holds enough of it and all words that similar templates lack."""
     rng, tokens = random.Random(8), [f"w{i}" for i in range(40)]
     templates = {str(k): " ".join(rng.sample(tokens, rng.randrange(1, 12))) for k in range(12)}
+    templates |= {f"{k}+": f"{templates[k]} w{i}" for i, k in enumerate("1234")}
+    sets = {k: {*t.encode().split()} for k, t in templates.items()}
     counts = {t.encode(): rng.randrange(100) for t in tokens[:30]}
     for threshold in (0.5, 0.8, 1.0):
-        index = license_scan.Templates(templates, counts, threshold)
-        for _ in range(300):
-            block = {t.encode() for t in rng.sample(tokens, rng.randrange(1, 30))}
-            sets = {k: set(t.encode().split()) for k, t in templates.items()}
-            want = {k: len(s & block) / len(s) for k, s in sets.items() if len(s & block) >= threshold * len(s) - 1e-9}
-            assert index.matches(block) == want
+        index = license_scan.Templates(templates, counts, threshold, in_order=0)
+        enough = lambda k, held: len(sets[k] & held) >= threshold * len(sets[k]) - 1e-9
+        for _ in range(150):
+            words = [t.encode() for t in rng.choices(tokens, k=rng.randrange(1, 60))]
+            found = {}
+            for k, t in templates.items():
+                apart = set().union(*(sets[k] - other for other in sets.values() if other is not sets[k] and enough(k, other)))
+                size = int(1.5 * len(t.split()))
+                stretches = [(i, {*words[i:i + size]}) for i in range(len(words))]
+                found[k] = [(i, len(sets[k] & held) / len(sets[k])) for i, held in stretches if enough(k, held) and apart <= held]
+            got = index.matches(words)
+            assert got.keys() <= {k for k, places in found.items() if places}
+            for k, places in found.items():
+                wider = [o for o in sets if o != k and enough(k, sets[o]) and len(sets[o]) > len(sets[k]) and found[o]]
+                if places and not wider:
+                    assert got[k] == max(share for _, share in places)
+
+
+def test_each_notice_gets_its_own_license_and_prose_none(spark):
+    cc = {label: text for label, text in license_scan.TEMPLATES.items() if label.startswith("cc-")}
+    texts = {label: f"Some words before.\n{text}. To view a copy, visit the web site of the licence." for label, text in license_scan.TEMPLATES.items()}
+    texts |= {"cc-by,cc-by-sa": texts["cc-by"] + " And now to other things that matter more. " * 5 + texts["cc-by-sa"]}
+    prose = ["The following notice is about use and source of this work, with or without the above conditions; forms are met in binary code "
+             "and a list must retain that the provided copyright is permitted.",
+             "This work of art is creative, and the commons is open to international visitors under a licensed guide. " * 3,
+             " ".join(f"{w} {'and so on ' * 5}" for w in cc["cc-by"].split())]
+    rows = [*texts.items(), *(("", t) for t in prose)]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    for r in license_scan.scan_licenses(docs).collect():
+        assert r["labels"] == rows[r["doc_id"]][0], rows[r["doc_id"]]
 
 
 def test_quality_ranks_held_out_documents(spark, data_root):

@@ -18,30 +18,40 @@ def _json_entry(name: str, value: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.substr(text, F.lit(2), F.length(text) - 2))
 
 
+def _kind(json: Column) -> Column:
+    """Type of a parsed JSON value; all numbers are alike."""
+    return F.regexp_replace(F.schema_of_variant(json), r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)", "NUMBER")
+
+
 def validated(calls: DataFrame, tools: Tools) -> DataFrame:
     """Add ``problem`` (null if the arguments fit the tool) and ``canonical`` (arguments by name, without blanks).
 
+    Arguments must be one JSON object and nothing else, in which no key occurs twice. A value must have its parameter's
+    type as it stands: a number is no string, a string no number, and null is neither.
     Problems, the first that holds: unknown tool, not an object, missing: name, unknown: name, type: name.
     """
     problem, canonical = F.lit("unknown tool"), F.lit(None).cast("string")
-    keys = F.json_object_keys("arguments")
+    # In brackets, text after the object is an error or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("arguments"), F.lit("]"))).cast("array<variant>")
+    one = F.when((F.size(parsed) == 1) & F.schema_of_variant(F.get(parsed, F.lit(0))).startswith("OBJECT"), F.get(parsed, F.lit(0)))
+    given = F.col("given")
     for tool, parameters in tools.items():
         parameters = sorted(parameters)
         typed = F.from_json("arguments", ", ".join(f"`{name}` {kind}" for name, kind, _ in parameters))
-        names = F.array(*(F.lit(name) for name, _, _ in parameters))
-        given = F.from_json("arguments", "map<string, string>")
+        again = F.try_parse_json(F.to_json(typed)).cast("map<string, variant>")
+        keys = F.map_keys(given)
         missing = F.array_except(F.array(*(F.lit(name) for name, _, needed in parameters if needed)).cast("array<string>"), keys)
-        unknown = F.array_except(keys, names)
-        wrong = F.filter(F.array(*(F.when(given[name].isNotNull() & typed[name].isNull(), F.lit(name)) for name, _, _ in parameters)),
-                         lambda x: x.isNotNull())
-        found = (F.when(keys.isNull(), "not an object")
+        unknown = F.array_except(keys, F.array(*(F.lit(name) for name, _, _ in parameters)).cast("array<string>"))
+        wrong = F.filter(F.array(*(F.when(F.array_contains(keys, name) & ~_kind(given[name]).eqNullSafe(_kind(again[name])), F.lit(name))
+                                   for name, _, _ in parameters)).cast("array<string>"), lambda x: x.isNotNull())
+        found = (F.when(given.isNull(), "not an object")
                  .when(F.size(missing) > 0, F.concat(F.lit("missing: "), F.try_element_at(missing, F.lit(1))))
                  .when(F.size(unknown) > 0, F.concat(F.lit("unknown: "), F.try_element_at(unknown, F.lit(1))))
                  .when(F.size(wrong) > 0, F.concat(F.lit("type: "), F.try_element_at(wrong, F.lit(1)))))
         problem = F.when(F.col("tool") == tool, found).otherwise(problem)
         canonical = F.when(F.col("tool") == tool, F.to_json(typed)).otherwise(canonical)
-    out = calls.withColumn("problem", problem)
-    return out.withColumn("canonical", F.when(F.col("problem").isNull(), canonical))
+    out = calls.withColumn("given", one.cast("map<string, variant>")).withColumn("problem", problem)
+    return out.withColumn("canonical", F.when(F.col("problem").isNull(), canonical)).drop("given")
 
 
 def levels(calls: DataFrame) -> DataFrame:

@@ -279,6 +279,22 @@ def test_tool_calls(spark):
     assert tool_calls.linked_tool_calls(messages.limit(0), tools).count() == 0
 
 
+def test_arguments_must_fit_as_they_stand(spark):
+    tools = {"t": [("a b", "array<string>", False), ("flag", "boolean", False), ("n", "int", True), ("s", "string", False), ("x", "double", False)]}
+    # Invented arguments.
+    problems = {
+        '{"n": 1}': None, ' {"x": 2, "s": "é \\" {", "n": -5, "flag": false, "a b": ["1"]} ': None, '{"n": 1, "x": 1e3}': None, '{"n": 1, "a b": []}': None,
+        '{"n": null}': "type: n", '{"n": "1"}': "type: n", '{"n": 1.5}': "type: n", '{"n": 3000000000}': "type: n", '{"n": 1, "s": 1}': "type: s",
+        '{"n": 1, "s": {"k": 1}}': "type: s", '{"n": 1, "s": null}': "type: s", '{"n": 1, "flag": "true"}': "type: flag", '{"n": 1, "a b": [1]}': "type: a b",
+        '{"n": 1, "x": "2"}': "type: x", '{"s": "n"}': "missing: n", '{"n": 1, "z": 1}': "unknown: z", "{}": "missing: n",
+        **dict.fromkeys(['{"n": 1, "n": 2}', '{"n": 1} x', '{"n": 1}{"n": 1}', '{"n": 1}, {"n": 1}', '{"n": 1,}', "[1]", "1", "null", "", "{'n': 1}", None], "not an object")}
+    rows = spark.createDataFrame([("t", a) for a in problems], "tool string, arguments string")
+    got = {r["arguments"]: r for r in tool_calls.validated(rows, tools).collect()}
+    assert {a: r["problem"] for a, r in got.items()} == problems
+    for a, r in got.items():
+        assert r["canonical"] is None if r["problem"] else json.loads(r["canonical"]) == json.loads(a)
+
+
 def test_repeated_tool_calls_and_results_are_returned(spark):
     # Invented chat turns: one identifier in every turn, one turn stored twice.
     calls = [(1, 2 * i, "assistant", "", "call_0", "say", json.dumps({"text": f"ask {i}"}), None) for i in range(4)]

@@ -38,6 +38,16 @@ def query_blocks(items: DataFrame, block_chars: int = 1 << 23) -> Iterator[list[
             yield rows
 
 
+def hashed_sample(df: DataFrame, row_id: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows, those with the least hashes of their id.
+
+    Rows that cannot be among them are left out where they are, so that what travels does not grow with the tasks.
+    """
+    order, share = F.xxhash64(row_id), 1.1 * (rows + 100) / max(df.count(), 1)
+    some = df.where(order < int(-2 ** 63 + share * 2 ** 64)) if share < 1 else df
+    return some.orderBy(order, row_id).limit(rows)
+
+
 def tiled(df: DataFrame, row_id: str, blocks: Column) -> DataFrame:
     """Deal every row into one of ``blocks`` blocks of its group and copy it to the block's tiles.
 

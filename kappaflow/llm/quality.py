@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kappaflow.llm.blocks import table
+from kappaflow.llm.blocks import hashed_sample, table
 from kappaflow.session import stage
 
 #: Most labelled rows that a classifier is fitted on, taken by a hash of their ids.
@@ -129,14 +129,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, accept: float = 0.7) -> Da
     """Score every text for quality with a classifier fitted on labelled documents of the same table.
 
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` ``doc_id`` and ``quality`` (0 or 1; rows with null are
-    not used). At most ``TRAIN_ROWS`` labelled rows that are not held out are used; a score depends on the text alone.
+    not used). At most ``TRAIN_ROWS`` labelled rows that are not held out are used, chosen by a hash; a score depends on the text alone.
     Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from ``accept`` on). Null and empty
-    texts are scored as such. Without any labels, or with labels of one kind, all scores are equal.
+    texts are scored as such. Without any labels, or with labels of one kind, all scores are equal. Repeated rows of
+    ``docs`` are scored one by one; an empty table gives an empty result.
     """
     known = stage(text_statistics(docs))
     marks = labels.select("doc_id", F.col("quality").cast("int").alias("y")).where("y in (0, 1)")
-    sample = (known.join(marks.where(~held_out()), "doc_id")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS).select("x", "y").toPandas())
+    sample = hashed_sample(known.join(marks.where(~held_out()), "doc_id"), "doc_id", TRAIN_ROWS).select("x", "y").toPandas()
     x = np.stack(sample["x"]) if len(sample) else np.empty((0, len(STATISTICS)), np.float32)
     trees = fit_trees(x.astype(np.float64), sample["y"].to_numpy(np.float64))
 

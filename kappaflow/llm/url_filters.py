@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kappaflow.llm.blocks import table
+from kappaflow.llm.blocks import hashed_sample, table
 from kappaflow.session import stage
 
 #: (host, path, verdict); a rule holds for the host and its subdomains where the path begins so.
@@ -67,14 +67,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
     them, the URLs that a rule decides are the labelled ones. Statistics of a host's suffix come from labelled URLs of
     other folds, so that no URL sees its own label. Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and
     ``block_score``. Null and malformed URLs are judged by their features like others. With labels of one kind or
-    none, undecided URLs get that kind or are allowed.
+    none, undecided URLs get that kind or are allowed. Repeated pages are judged one by one. A page with several labels
+    counts as blocked if one of them says so. An empty table gives an empty result.
     """
     urls = url_parts(pages).withColumn("decided", longest_rule(RULES if rules is None else rules))
     rows = lexical_features(urls).withColumn("fold", F.pmod(F.xxhash64("page_id"), F.lit(FOLDS)))
     if labels is None:
         rows = rows.withColumn("blocked", (F.col("decided.verdict") == "block").cast("int"))
     else:
-        rows = rows.join(labels.select("page_id", F.col("blocked").cast("int").alias("blocked")), "page_id", "left")
+        marks = labels.groupBy("page_id").agg(F.max(F.col("blocked").cast("int")).alias("blocked"))
+        rows = rows.join(marks, "page_id", "left")
     rows = stage(rows)
 
     folds = rows.groupBy("suffix", "fold").agg(F.count("*").alias("urls"), F.count("blocked").alias("n"), F.sum("blocked").alias("hits"))
@@ -84,7 +86,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]] | None = None
         F.expr("(coalesce(hits, 0) - coalesce(own_hits, 0) + 5) / (n - own_n + 10)").alias("suffix_blocked"))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.join(known, ["suffix", "fold"]))
 
-    train = stage(vectors.where("blocked is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(TRAIN_ROWS)
+    train = stage(hashed_sample(vectors.where("blocked is not null"), "page_id", TRAIN_ROWS)
                   .select("features", F.col("blocked").cast("double").alias("label")))
     kinds = [r["label"] for r in train.select("label").distinct().collect()]
     if len(kinds) == 2:

@@ -10,7 +10,7 @@ import zlib
 import numpy as np
 import pytest
 
-from kappaflow.llm import license_scan, mixing, packing, quality, sharding, tool_calls, url_filters
+from kappaflow.llm import blocks, license_scan, mixing, packing, quality, sharding, tool_calls, url_filters
 
 
 def odd_texts():
@@ -246,6 +246,14 @@ def test_url_trees_learn_from_labels(spark):
     labels = urls.selectExpr("page_id", "if(page_id % 3 = 0, 1, 0) as blocked")
     got = url_filters.judge_urls(urls, [], labels.where("page_id < 400")).where("page_id >= 400").collect()
     assert np.mean([(r["verdict"] == "block") == (r["page_id"] % 3 == 0) for r in got]) > 0.98
+    assert url_filters.judge_urls(urls, [], labels.union(labels)).count() == 800
+
+
+def test_sample_holds_the_least_hashes(spark):
+    rows = spark.range(5000).repartition(7)
+    want = [r["id"] for r in rows.selectExpr("id", "xxhash64(id) as h").sort("h").limit(300).collect()]
+    assert sorted(r["id"] for r in blocks.hashed_sample(rows, "id", 300).collect()) == sorted(want)
+    assert blocks.hashed_sample(rows, "id", 9000).count() == 5000
 
 
 def test_tool_calls(spark):

@@ -12,6 +12,7 @@ from kappaflow.operators.calibration import (DEFAULT_CUTS, WINNING_SHARES, cut_l
 from kappaflow.operators.folds import K, stratified_folds as assign_folds
 from kappaflow.operators.metrics import qwk
 from kappaflow.operators.ranking import approx_quantiles, exact_quantiles, percentile_rank as rank_pct
+from kappaflow.operators.pairs import correlations
 from kappaflow.plans import common as C
 from kappaflow.plans.features import papers_with_folds, target_encode
 from kappaflow.plans.sql import CURRENT_PAPERS_CTE, FOLDS_CTE, STORED_SCORES_CTE, with_ctes
@@ -373,20 +374,9 @@ def standardize_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of every pair of stored models' finite out-of-fold scores."""
     every = C.stored(spark, data_dir)
-    st = every.filter((F.col("split") == "train") & is_finite(F.col("score")))
-    a = st.select(F.col("model").alias("model_a"), "id", F.col("score").alias("x"))
-    b = st.select(F.col("model").alias("model_b"), "id", F.col("score").alias("y"))
-    # Per id at most one row per model, so the id join pairs a bounded model list.
-    pairs = a.join(b, "id").filter(F.col("model_a") < F.col("model_b"))
-    agg = pairs.groupBy("model_a", "model_b").agg(
-        F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    models = every.select("model").distinct()
-    all_pairs = (models.select(F.col("model").alias("model_a"))
-                 .join(models.select(F.col("model").alias("model_b")), F.col("model_a") < F.col("model_b")))
-    return (all_pairs.join(agg, ["model_a", "model_b"], "left")
-            .select("model_a", "model_b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-                    F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0), F.col("r")).alias("r")))
+    names = sorted(r["model"] for r in every.select("model").distinct().collect())
+    scores = every.where((F.col("split") == "train") & is_finite(F.col("score"))).select(F.col("model").alias("name"), "id", "score")
+    return spark.createDataFrame(correlations(scores, names), "model_a string, model_b string, n bigint, r double")
 
 
 SCORE_CORRELATION_SQL = with_ctes(STORED_SCORES_CTE) + """

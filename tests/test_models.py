@@ -124,6 +124,35 @@ def test_nearest_matches_brute_force(spark):
         assert [nid for _, nid in sorted(got_map[i])] == expect
 
 
+@pytest.mark.parametrize("mode", ["own", "each", "self"])
+def test_exact_search_leaves_out_far_cells(spark, mode):
+    """Clustered vectors: the same neighbours as by brute force, from under half of all pairs."""
+    from kappaflow.operators.neighbors import exact_cells
+    rng = np.random.default_rng(3)
+    v = rng.normal(size=(12, 6))[rng.integers(0, 12, 900)] + 0.15 * rng.normal(size=(900, 6))
+    v /= np.linalg.norm(v, axis=1, keepdims=True)
+    v[[5, 600, 890]], v[10], v[700] = 0, v[11], v[11]
+    fold, label = rng.integers(0, 5, 900), rng.integers(1, 6, 900)
+    cands = spark.createDataFrame([(i, v[i].tolist(), int(fold[i]), float(label[i])) for i in range(700)], "id bigint, unit array<double>, fold int, label double")
+    queries = spark.createDataFrame([(i, v[i].tolist(), int(fold[i]) if i < 700 else None) for i in range(400, 900)], "id bigint, unit array<double>, fold int")
+    got = {}
+    for r in nearest(queries, cands, 7, mode, block_rows=60).collect():
+        got.setdefault((r["id"], r["excl"]), {})[r["rank"]] = (r["nid"], r["nlabel"])
+    sims = v @ v[:700].T
+    for i in range(400, 900):
+        for excl in range(5) if mode == "each" and i >= 700 else [-1]:
+            allowed = np.arange(700) != i if mode == "self" else fold[:700] != (fold[i] if i < 700 else excl)
+            order = np.lexsort((np.arange(700), -np.round(np.where(allowed, sims[i], -9), 12)))[:7]
+            found = [got[i, excl][rank] for rank in range(1, 8)]
+            assert [label for _, label in found] == [label[j] for j, _ in found]
+            assert [round(sims[i, j], 9) for j, _ in found] == [round(s, 9) for s in sims[i, order]]
+            if not v[i].any():
+                assert [j for j, _ in found] == order.tolist()
+    c, first, second, _ = exact_cells(queries, cands, 7, mode, 12, 60)
+    met = first.select("cell").union(second.select("cell")).join(c.groupBy("cell").count(), "cell").groupBy().sum("count").first()[0]
+    assert met < 500 * 700 / 2
+
+
 def test_cell_search_recall(spark, data_root):
     from kappaflow.operators.neighbors import approximate_nearest
     from kappaflow.plans.vectors import _neighbour_inputs

@@ -212,6 +212,9 @@ def ablation(train: DataFrame, models: list[str], alpha: float = 1.0) -> DataFra
 
 # ---------------------------------------------------------------- boosted trees
 
+TREES = Boosting()
+
+
 def _component_array(df: DataFrame, n: int, name: str) -> DataFrame:
     """(id, name): components 1..n as an array (0 where missing)."""
     m = df.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("component", "value"))).alias("m"))
@@ -238,7 +241,7 @@ def boosted_trees_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.concat("meta", F.coalesce("tsvd", zeros64), F.coalesce("esvd", zeros32), F.array(F.col("value"))).alias("features"))
         .where("model >= 0"))
 
-    return (boosted_scores(feats, len(FOLD_IDS), Boosting()).groupBy("id", "split").agg(F.avg("score").alias("score"))
+    return (boosted_scores(feats, len(FOLD_IDS), TREES).groupBy("id", "split").agg(F.avg("score").alias("score"))
             .select(F.lit("boosted_trees_meta").alias("model"), "id", "split", "score"))
 
 

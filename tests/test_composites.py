@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kappaflow.functions.text import is_frontmatter_broad
+from kappaflow.operators.trees import Boosting
 from kappaflow.plans import scores, stacking, text_models, topics
 from kappaflow.plans.features import papers_with_folds
 from kappaflow.sources.tables import read_table
@@ -38,7 +39,7 @@ def test_title_components_match_numpy(spark, folder, papers):
 
 
 def test_boosted_scores_stay_within_the_labels(spark, folder, papers, monkeypatch):
-    monkeypatch.setattr(stacking, "GBT_PARAMS", stacking.GBT_PARAMS | {"maxIter": 3, "stepSize": 1.0})
+    monkeypatch.setattr(stacking, "TREES", Boosting(rounds=3, rate=1.0))
     boosted = stacking.boosted_trees_meta(spark, folder).collect()
     assert sorted(r["id"] for r in boosted) == sorted(papers)
     assert all(1 <= r["score"] <= 5 for r in boosted)

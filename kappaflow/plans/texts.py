@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kappaflow.functions.text import TEXT_VARIANTS
 from kappaflow.operators.calibration import DEFAULT_CUTS, cut_label, tune_cuts
 from kappaflow.operators.encoders import TextModel, apply_model, word_vector_models
 from kappaflow.operators.linear import dot_score

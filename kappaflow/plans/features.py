@@ -3,12 +3,13 @@ target encodings and unit embeddings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kappaflow.functions import text as tx
 from kappaflow.operators.encoding import fold_mean_encoding, label_prior, smoothed_oof_encoding
 from kappaflow.operators.folds import DEFAULT_SEEDS, stratified_folds as assign_folds
+from kappaflow.operators.tfidf import indexed_vocabulary
 from kappaflow.plans import common as C
 from kappaflow.plans.ingest import enriched_papers
 from kappaflow.plans.profiling import NORM_TITLE_SQL
@@ -70,9 +71,8 @@ def venue_year_key(venue, year):
 
 
 def metadata_frame(papers: DataFrame) -> DataFrame:
-    venues = papers.select("venue").distinct()
-    # One row per distinct venue key: a small table, numbered in code point order.
-    venue_ids = venues.withColumn("venue_id", (F.row_number().over(Window.orderBy("venue")) - 1).cast("int"))
+    venues = papers.select(F.lit(0).alias("fold"), F.col("venue").alias("term")).distinct()
+    venue_ids = indexed_vocabulary(venues).select(F.col("term").alias("venue"), F.col("idx").alias("venue_id"))
     return papers.join(venue_ids, "venue").select(
         "id",
         tx.author_count(F.col("authors")).cast("int").alias("n_auth"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kappaflow.operators.tfidf import indexed_vocabulary, sparse_features, stage_vectors
 from kappaflow.plans.features import papers_with_folds
 from kappaflow.plans.text_models import topic_term_counts
 from kappaflow.session import stage
@@ -16,15 +17,13 @@ N_TOPICS = 5
 TOPIC_SEED = 42
 
 
-def fit_topics(spark: SparkSession, data_dir: str, k: int = N_TOPICS, seed: int = TOPIC_SEED):
-    """(model, vocabulary list, per-paper count vectors with labels)."""
-    counts = stage(topic_term_counts(spark, data_dir))
-    # The vocabulary is bounded by the number of distinct kept words.
-    vocab = [r["term"] for r in counts.select("term").distinct().orderBy("term").collect()]
-    docs = counts.groupBy("id").agg(F.flatten(F.collect_list(F.array_repeat("term", F.col("tf")))).alias("tokens"))
-    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="tokens", outputCol="features")
+def fit_topics(spark: SparkSession, data_dir: str, k: int = N_TOPICS, seed: int = TOPIC_SEED, stop_words=None):
+    """(model, numbered vocabulary, per-paper count vectors with labels)."""
+    counts = stage(topic_term_counts(spark, data_dir, stop_words).select(F.lit(0).alias("fold"), "id", "term", F.col("tf").cast("double").alias("weight")))
+    vocab = stage(indexed_vocabulary(counts.select("fold", "term").distinct()))
+    width = vocab.groupBy("fold").agg(F.count(F.lit(1)).alias("dim"))
     labels = papers_with_folds(spark, data_dir).select("id", "label")
-    data = stage(cv.transform(docs).join(labels, "id"))
+    data = stage_vectors(sparse_features(counts, vocab, width).join(labels, "id").select("id", "label", "features"))
     # 20 batches of half the papers each: about ten passes.
     model = LDA(k=k, seed=seed, optimizer="online", maxIter=20, subsamplingRate=0.5, featuresCol="features").fit(data)
     return model, vocab, data
@@ -45,32 +44,27 @@ def topic_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """(topic, rank, term, weight): the n heaviest words of each topic."""
     model, vocab, _ = fit_topics(spark, data_dir)
-    return topic_terms_from(spark, model, vocab, n)
+    return topic_terms_from(model, vocab, n)
 
 
-def topic_terms_from(spark: SparkSession, model, vocab, n: int = 10) -> DataFrame:
-    desc = model.describeTopics(len(vocab))  # all terms, as any number may tie for the last place
-    vocab_df = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
-    exploded = desc.select((F.col("topic") + 1).cast("int").alias("topic"),
-                           F.arrays_zip("termIndices", "termWeights").alias("z")) \
-        .select("topic", F.explode("z").alias("e")) \
-        .select("topic", F.col("e.termIndices").alias("idx"), F.col("e.termWeights").alias("weight"))
-    w = Window.partitionBy("topic").orderBy(F.col("weight").desc(), F.col("term"))
-    return (exploded.join(vocab_df, "idx").withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= n)
-            .select("topic", F.col("rank").cast("int").alias("rank"), "term", "weight"))
+def topic_terms_from(model, vocab: DataFrame, n: int = 10) -> DataFrame:
+    # Of equally heavy words the first in the vocabulary come first, which is in code point order.
+    heaviest = (model.describeTopics(n)
+                .select((F.col("topic") + 1).cast("int").alias("topic"), F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("at", "e")))
+    return (heaviest.join(vocab, F.col("e.termIndices") == F.col("idx"))
+            .select("topic", (F.col("at") + 1).cast("int").alias("rank"), "term", F.col("e.termWeights").alias("weight")))
 
 
-def run_topics(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_topics(spark: SparkSession, data_dir: str, out_dir: str, stop_words=None) -> DataFrame:
     """Fit the topics once; store the stop words left out, each paper's mixture, the report and the top terms."""
-    model, vocab, data = fit_topics(spark, data_dir)
+    stop_words = stop_words if stop_words is not None else StopWordsRemover.loadDefaultStopWords("english")
+    model, vocab, data = fit_topics(spark, data_dir, stop_words=stop_words)
     mix = topic_mixtures(model, data)
-    stop_words = [(w,) for w in StopWordsRemover.loadDefaultStopWords("english")]
-    spark.createDataFrame(stop_words, "term string").write.mode("overwrite").parquet(f"{out_dir}/stop_words")
+    spark.createDataFrame([(w,) for w in stop_words], "term string").write.mode("overwrite").parquet(f"{out_dir}/stop_words")
     mix.write.mode("overwrite").parquet(f"{out_dir}/mixtures")
     report = topic_report_from(spark, mix)
     report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    topic_terms_from(spark, model, vocab).write.mode("overwrite").parquet(f"{out_dir}/terms")
+    topic_terms_from(model, vocab).write.mode("overwrite").parquet(f"{out_dir}/terms")
     return report
 
 

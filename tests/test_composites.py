@@ -60,7 +60,7 @@ def test_topics_count_every_paper_and_order_terms(spark, folder):
     model, vocabulary, data = topics.fit_topics(spark, folder)
     report = topics.topic_report_from(spark, topics.topic_mixtures(model, data)).collect()
     assert len(report) == 25 and sum(r["n"] for r in report) == data.count()
-    terms = topics.topic_terms_from(spark, model, vocabulary).orderBy("topic", "rank").collect()
+    terms = topics.topic_terms_from(model, vocabulary).orderBy("topic", "rank").collect()
     assert [(r["topic"], r["rank"]) for r in terms] == [(t, k) for t in range(1, 6) for k in range(1, 11)]
     for a, b in zip(terms, terms[1:]):
         assert a["topic"] < b["topic"] or (-a["weight"], a["term"]) < (-b["weight"], b["term"])

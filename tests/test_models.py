@@ -153,7 +153,9 @@ def test_exact_search_leaves_out_far_cells(spark, mode):
     assert met < 500 * 700 / 2
 
 
-def test_cell_search_recall(spark, data_root):
+@pytest.mark.parametrize("top_cells", [4096, 6])
+def test_cell_search_recall(spark, data_root, top_cells):
+    """With one level of cells and with two."""
     from kappaflow.operators.neighbors import approximate_nearest
     from kappaflow.plans.vectors import _neighbour_inputs
     _, q, c = _neighbour_inputs(spark, f"{data_root}/sf0.01", "enc_cite", "titabs")
@@ -161,7 +163,7 @@ def test_cell_search_recall(spark, data_root):
     for r in nearest(q, c, 10, "self").collect():
         exact.setdefault(r["id"], set()).add(r["nid"])
     got = {}
-    rows = approximate_nearest(q, c, 10, probes=4, cell_rows=64).collect()
+    rows = approximate_nearest(q, c, 10, probes=4 if top_cells > 6 else 8, cell_rows=64, top_cells=top_cells).collect()
     for r in rows:
         got.setdefault(r["id"], set()).add(r["nid"])
         assert r["nid"] != r["id"]

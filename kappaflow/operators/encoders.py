@@ -88,13 +88,13 @@ def apply_model(texts: DataFrame, model: TextModel, text: str = "text", out: str
 
 
 class WordVectors:
-    """An encoder that knows one vector per lower-case word; a text gets the mean of its known words."""
+    """An encoder that knows one vector per lower-case word; a text gets the mean of its known words, which match ``pattern``."""
 
-    def __init__(self, words: list[str], vectors: np.ndarray) -> None:
-        self.number, self.vectors = {w: i for i, w in enumerate(words)}, vectors
+    def __init__(self, words: list[str], vectors: np.ndarray, pattern: str) -> None:
+        self.number, self.vectors, self.pattern = {w: i for i, w in enumerate(words)}, vectors, pattern
 
     def tokenize(self, text: str) -> list[int]:
-        return [self.number[w] for w in re.findall(r"[^\W_]+", text.lower()) if w in self.number]
+        return [self.number[w] for w in re.findall(self.pattern, text.lower()) if w in self.number]
 
     def run(self, batch: list[list[int]]) -> np.ndarray:
         sizes = np.array([len(b) for b in batch])
@@ -106,7 +106,7 @@ class WordVectors:
 MAX_WORD_NUMBERS = 1 << 28
 
 
-def word_vector_models(tokens: DataFrame) -> dict[str, tuple[TextModel, int]]:
+def word_vector_models(tokens: DataFrame, pattern: str = r"[^\W_]+") -> dict[str, tuple[TextModel, int]]:
     """The encoders of a table (encoder, token, vec), each with the width of its vectors."""
     spark, models = tokens.sparkSession, {}
     sizes = tokens.groupBy("encoder").agg(F.count("*").alias("n"), F.max(F.size("vec")).alias("width")).collect()
@@ -117,5 +117,5 @@ def word_vector_models(tokens: DataFrame) -> dict[str, tuple[TextModel, int]]:
         vectors = rows["vec"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, r["width"]).astype(float)
         held = spark.sparkContext.broadcast((rows["token"].to_pylist(), vectors))
         name = f"word vectors {r['encoder']} {spark.sparkContext.applicationId} {held._jbroadcast.id()}"
-        models[r["encoder"]] = TextModel(name, lambda held=held: WordVectors(*held.value)), r["width"]
+        models[r["encoder"]] = TextModel(name, lambda held=held: WordVectors(*held.value, pattern)), r["width"]
     return models

@@ -8,9 +8,11 @@ all seeds and folds are averaged first and every text is scored once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +54,10 @@ def encode_texts(texts: DataFrame, encoders: dict[str, TextModel], reads: set[tu
     return reduce(DataFrame.union, parts)
 
 
-def stored_encoders(spark: SparkSession, data_dir: str) -> dict[str, tuple[TextModel, int]]:
+def stored_encoders(spark: SparkSession, data_dir: str, **words: str) -> dict[str, tuple[TextModel, int]]:
     """The encoders of the data folder, with the width of their vectors."""
     tokens = read_table(spark, data_dir, "encoder_tokens").groupBy("encoder", "token").agg(F.min("vec").alias("vec"))
-    return word_vector_models(tokens)
+    return word_vector_models(tokens, **words)
 
 
 def embed_texts(spark: SparkSession, data_dir: str, encoders: dict[str, tuple[TextModel, int]] | None = None) -> DataFrame:
@@ -128,6 +130,34 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                         read_table(spark, data_dir, "text_regressors"))
 
 
+def text_scorer(spark: SparkSession, data_dir: str, variant: str) -> Callable[[DataFrame], DataFrame]:
+    """What adds a ``score`` to rows with a ``text`` of ``variant``: the mean of the stored regressors' scores, 9 places.
+
+    Folds count alike within a model, and seeds within a fold. Means of linear heads are linear heads, so each
+    encoder reads a text once. A text without a known word counts as a vector of zeros.
+    """
+    heads = read_table(spark, data_dir, "text_regressors").where(F.col("variant") == variant).dropDuplicates(["model", "fold", "seed"])
+    width, keys = vector_width(heads, "weights"), ["encoder", "model", "fold"]
+    while len(keys) > 1:
+        heads = heads.groupBy(*keys).agg(array_of(F.avg, "weights", width).alias("weights"), F.avg("bias").alias("bias"))
+        keys.pop()
+    models = heads.collect()  # one row per model
+    if not models:
+        raise ValueError(f"no stored regressor reads {variant}")
+    encoders = stored_encoders(spark, data_dir, pattern=r"\w{2,}")
+    bias = sum(m["bias"] for m in models) / len(models)
+
+    def score(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("score", F.lit(bias))
+        for name in sorted({m["encoder"] for m in models}):
+            weights = np.sum([m["weights"] for m in models if m["encoder"] == name], axis=0) / len(models)
+            rows = (apply_model(rows.withColumn("words", F.col("text")), encoders[name][0], "words")
+                    .withColumn("score", F.col("score") + F.coalesce(dot_score("vec", weights, 0.0), F.lit(0.0))).drop("vec"))
+        return rows.withColumn("score", F.round("score", 9))
+
+    return score
+
+
 # ---------------------------------------------------------------- submission
 
 def text_blend(scores: DataFrame) -> DataFrame:

@@ -315,6 +315,10 @@ def test_logistic_fit_takes_few_passes_over_terms_that_occur_together(spark, mon
     assert passes_of_fit(spark, monkeypatch, lambda p, rows: p.fit_logistic(rows, 1, 60, 2.0, True)) < 70
 
 
+def test_ridge_fit_takes_few_passes_over_terms_that_occur_together(spark, monkeypatch):
+    assert passes_of_fit(spark, monkeypatch, lambda p, rows: p.fit_ridge(rows, 1, 60, 0.01)) < 8
+
+
 def test_dense_logistic_heads_are_optimal_and_score_like_numpy(spark, data_root):
     from kappaflow.plans.vectors import embedding_logistic, vector_rows
     data_dir = f"{data_root}/sf0.01"

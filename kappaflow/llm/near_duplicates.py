@@ -145,7 +145,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Tables often repeat the same members; one bucket for each different set of them is enough.
     buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("member").alias("who"))
                .where("n > 1").groupBy("n", "who").agg(F.min("key").alias("key")))
-    members = keys.join(buckets.select("key", "n"), "key").join(firsts.select("member", "doc_id", "n_shingles", "signature"), "member")
+    # Spark takes the exploded keys for as small as the table they come from and would broadcast them.
+    members = keys.join(buckets.select("key", "n").hint("merge"), "key").join(firsts.select("member", "doc_id", "n_shingles", "signature"), "member")
     similar = in_groups(tiled(members, "doc_id", F.ceil(F.col("n") / BUCKET_ROWS)), ["key", "p", "q"],
                         _similar_signatures(percent / 100), "a long, b long")
     family = components(similar).select(F.col("id").alias("doc_id"), F.col("root").alias("family"))

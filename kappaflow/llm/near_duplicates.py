@@ -117,6 +117,18 @@ def _similar_sets(shingle_words: int, percent: int):
     return work
 
 
+def bucket_members(firsts: DataFrame) -> DataFrame:
+    """The ``member`` numbers of each table ``key`` that several texts share, with their count ``n``."""
+    keys = (firsts.select("member", F.posexplode("one").alias("i", "x"), "two")
+            .select("member", "i", "x", F.posexplode("two").alias("j", "y"))
+            .select("member", F.xxhash64("i", "j", "x", "y").alias("key")))
+    # Tables often repeat the same members; one bucket for each different set of them is enough.
+    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("member").alias("who"))
+               .where("n > 1").groupBy("n", "who").agg(F.min("key").alias("key")))
+    # Spark takes the exploded keys for as small as the table they come from and would broadcast them.
+    return keys.join(buckets.select("key", "n").hint("merge"), "key")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -139,14 +151,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                                                     F.count("*").alias("copies"))
                    .withColumn("member", F.xxhash64("doc_id", "digest")).drop("digest"))
 
-    keys = (firsts.select("member", F.posexplode("one").alias("i", "x"), "two")
-            .select("member", "i", "x", F.posexplode("two").alias("j", "y"))
-            .select("member", F.xxhash64("i", "j", "x", "y").alias("key")))
-    # Tables often repeat the same members; one bucket for each different set of them is enough.
-    buckets = (keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor("member").alias("who"))
-               .where("n > 1").groupBy("n", "who").agg(F.min("key").alias("key")))
-    # Spark takes the exploded keys for as small as the table they come from and would broadcast them.
-    members = keys.join(buckets.select("key", "n").hint("merge"), "key").join(firsts.select("member", "doc_id", "n_shingles", "signature"), "member")
+    members = bucket_members(firsts).join(firsts.select("member", "doc_id", "n_shingles", "signature"), "member")
     similar = in_groups(tiled(members, "doc_id", F.ceil(F.col("n") / BUCKET_ROWS)), ["key", "p", "q"],
                         _similar_signatures(percent / 100), "a long, b long")
     family = components(similar).select(F.col("id").alias("doc_id"), F.col("root").alias("family"))

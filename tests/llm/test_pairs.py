@@ -48,6 +48,14 @@ def edited_texts(seed=3):
     return list(enumerate(texts))
 
 
+def test_near_duplicate_keys_are_never_broadcast(spark):
+    """A text has 64 keys, so they outgrow the driver long before the texts' own table does."""
+    firsts = spark.createDataFrame([(i, [i % 3] * 8, [i % 2] * 8) for i in range(12)], "member long, one array<long>, two array<long>")
+    members = near_duplicates.bucket_members(firsts)
+    assert "Broadcast" not in members._jdf.queryExecution().executedPlan().toString()
+    assert {r["n"] for r in members.collect()} == {2}
+
+
 @pytest.mark.parametrize("tile", [1024, 4])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, tile):
     monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", tile)

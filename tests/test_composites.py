@@ -38,6 +38,12 @@ def test_title_components_match_numpy(spark, folder, papers):
         assert np.abs(got[:, j] - sign * (x @ v[j])).max() < 1e-6
 
 
+def test_titles_are_projected_without_a_shuffle(spark, folder):
+    found = text_models.title_components(papers_with_folds(spark, folder).limit(60), 3)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {len(r["values"]) for r in found.collect()} == {3}
+
+
 def test_boosted_scores_stay_within_the_labels(spark, folder, papers, monkeypatch):
     monkeypatch.setattr(stacking, "TREES", Boosting(rounds=3, rate=1.0))
     boosted = stacking.boosted_trees_meta(spark, folder).collect()

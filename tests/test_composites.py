@@ -44,6 +44,16 @@ def test_titles_are_projected_without_a_shuffle(spark, folder):
     assert {len(r["values"]) for r in found.collect()} == {3}
 
 
+def test_tree_features_are_stored_once_for_each_paper(spark, folder, papers, monkeypatch):
+    store, stored = stacking.stage, []
+    monkeypatch.setattr(stacking, "stage", lambda df: stored.append(store(df)) or stored[-1])
+    monkeypatch.setattr(stacking, "title_components", lambda p, k: p.select("id", F.array(F.lit(0.5)).alias("values")))
+    monkeypatch.setattr(stacking, "boosted_scores", lambda rows, *how: rows.select("id", "split", F.size("features").alias("score")))
+    widths = {r["score"] for r in stacking.boosted_trees_meta(spark, folder).collect()}
+    assert [t.count() for t in stored] == [len(papers)]
+    assert len(widths) == 1 and widths.pop() > 64 + 32 + 1
+
+
 def test_boosted_scores_stay_within_the_labels(spark, folder, papers, monkeypatch):
     monkeypatch.setattr(stacking, "TREES", Boosting(rounds=3, rate=1.0))
     boosted = stacking.boosted_trees_meta(spark, folder).collect()

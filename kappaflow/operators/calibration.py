@@ -225,12 +225,14 @@ def search_inputs(df: DataFrame, groups, label: str, score: str, n_classes: int
     params = (stats.join(qmap, keys)
               .withColumn("lo", F.col("mn") - 0.1).withColumn("hi", F.col("mx") + 0.1)
               .withColumn("step", (F.col("hi") - F.col("lo")) / step_div)
+              .withColumn("starts", F.array(*[
+                  F.array(*[F.col("qv")[F.lit(str(q))] for q in s]) for s in SEARCH_STARTS])))
+    # Stored without the grid, so that its measured size decides whether it is broadcast to the rows.
+    params = (stage(params.select(*keys, "lo", "hi", "step", "starts"))
               .withColumn("grid", F.transform(
                   F.sequence(F.lit(0), F.lit(step_div)),
                   lambda i: F.when(i == step_div, F.col("hi"))
                   .otherwise(i.cast("double") * F.col("step") + F.col("lo"))))
-              .withColumn("starts", F.array(*[
-                  F.array(*[F.col("qv")[F.lit(str(q))] for q in s]) for s in SEARCH_STARTS]))
               .withColumn("cands", F.array_sort(F.array_distinct(
                   F.concat("grid", F.flatten("starts")))))
               .withColumn("extra", F.array_except(F.array_distinct(F.flatten("starts")), F.col("grid")))

@@ -1,5 +1,6 @@
 """Small cases with known answers for the column rules and core operators."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +176,15 @@ def test_compare_keyed(spark):
     assert (r["diff_label"], r["diff_s"], r["passed"]) == (1, 0, False)
     same = compare_keyed(saved, saved, ["id"], ["label", "s"]).first()
     assert same["passed"]
+
+
+def test_quantiles_rank_only_values_near_the_wanted_positions(spark, monkeypatch):
+    from kappaflow.operators import ranking
+    ranked = []
+    rank = ranking.distinct_ranks
+    monkeypatch.setattr(ranking, "distinct_ranks", lambda df, *rest: ranked.append(df.count()) or rank(df, *rest))
+    values = np.random.default_rng(2).normal(size=4000)
+    df = spark.createDataFrame([("ab"[i % 2], float(v)) for i, v in enumerate(values)], "g string, s double")
+    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "s", [0.0, 0.3, 0.85]).collect()}
+    assert got == pytest.approx({(g, q): np.quantile(values[i::2], q) for i, g in enumerate("ab") for q in (0.0, 0.3, 0.85)}, abs=1e-12)
+    assert sum(ranked) < 200

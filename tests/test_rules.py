@@ -188,3 +188,12 @@ def test_quantiles_rank_only_values_near_the_wanted_positions(spark, monkeypatch
     got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "s", [0.0, 0.3, 0.85]).collect()}
     assert got == pytest.approx({(g, q): np.quantile(values[i::2], q) for i, g in enumerate("ab") for q in (0.0, 0.3, 0.85)}, abs=1e-12)
     assert sum(ranked) < 200
+
+
+def test_character_terms_are_counted_within_their_row(spark):
+    from kappaflow.plans.features import char_ngram_counts
+    papers = spark.createDataFrame([(1, "Set set"), (2, " "), (3, None)], "id bigint, title string")
+    terms = char_ngram_counts(papers.repartition(3))
+    assert {(r["id"], r["term"]): r["tf"] for r in terms.collect()} == {
+        (1, t): 2 for t in (" se", "set", "et ", " set", "set ", " set ")}
+    assert "hashpartitioning" not in terms._jdf.queryExecution().toString()

@@ -153,15 +153,17 @@ def test_exact_search_leaves_out_far_cells(spark, mode):
     assert met < 500 * 700 / 2
 
 
-def test_further_cells_offer_only_candidates_that_may_matter(spark):
+@pytest.mark.parametrize("mode", ["own", "each"])
+def test_further_cells_offer_only_candidates_that_may_matter(spark, mode):
     """Later cells return no candidate that is worse than the k-th neighbour of the nearest cell."""
     from kappaflow.operators.neighbors import _search, exact_cells
     v = np.random.default_rng(5).normal(size=(600, 6))
     v /= np.linalg.norm(v, axis=1, keepdims=True)
     cands = spark.createDataFrame([(i, v[i].tolist(), i % 5, 1.0) for i in range(600)], "id bigint, unit array<double>, fold int, label double")
-    c, _, second, found = exact_cells(cands.drop("label"), cands, 4, "own", 6, 100)
+    queries = cands.selectExpr("id", "unit", "if(id % 6 = 0, null, fold) AS fold")
+    c, _, second, found = exact_cells(queries, cands, 4, mode, 6, 100)
     kth = {r["id"]: r["least"] for r in second.select("id", "least").distinct().collect()}
-    later = _search(second, c, 4, "own", 100).collect()
+    later = _search(second, c, 4, mode, 100).collect()
     assert later and all(r["sim"] >= kth[r["id"]] - 1e-8 for r in later)
     assert len(later) < found.count()
 

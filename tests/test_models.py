@@ -312,6 +312,37 @@ def test_sparse_models_are_optimal(spark, balanced):
         assert ridge[m] == pytest.approx(np.append(w, b), abs=1e-9)
 
 
+@pytest.fixture
+def local_passes(monkeypatch):
+    """Runs passes over the rows right here and lists how many numbers each brought back."""
+    from kappaflow.operators import passes
+    sizes = []
+
+    def summed(rows, partial, sent):
+        total = partial(iter(rows.toArrow().to_batches()), sent).ravel()
+        sizes.append(len(total))
+        return total
+
+    monkeypatch.setattr(passes, "summed", summed)
+    return sizes
+
+
+@pytest.fixture
+def joint_terms(spark):
+    """Rows whose terms mostly occur together, in groups of ten."""
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.random((2000, 6)) < 0.3, 10, axis=1) * (1 + 0.05 * rng.random((2000, 60)))
+    y = np.clip(np.round(1 + 2 * x[:, 0] + x[:, 10] + 20 * (x[:, 1] - x[:, 2]) + rng.normal(size=2000)), 1, 5)
+    return spark.createDataFrame([(0, float(k), np.flatnonzero(r).tolist(), r[r > 0].tolist()) for k, r in zip(y, x)],
+                                 "model int, y double, indices array<int>, values array<double>")
+
+
+def test_joint_terms_take_few_passes_in_logistic_models(joint_terms, local_passes):
+    from kappaflow.operators.passes import fit_logistic
+    fit_logistic(joint_terms, 1, 60, 2.0, True)
+    assert len(local_passes) < 50
+
+
 def test_dense_logistic_heads_are_optimal_and_score_like_numpy(spark, data_root):
     from kappaflow.plans.vectors import embedding_logistic, vector_rows
     data_dir = f"{data_root}/sf0.01"

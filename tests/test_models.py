@@ -343,6 +343,15 @@ def test_joint_terms_take_few_passes_in_logistic_models(joint_terms, local_passe
     assert len(local_passes) < 50
 
 
+def test_dense_logistic_passes_bring_back_each_curvature_once(spark, local_passes):
+    from kappaflow.operators.passes import fit_dense_logistic
+    rng = np.random.default_rng(5)
+    rows = spark.createDataFrame([(0, i % 2, float(i % 5 + 1), rng.random(20).tolist()) for i in range(300)],
+                                 "part int, fold int, y double, x array<double>")
+    fit_dense_logistic(rows, np.zeros((1, 2, 20)), np.ones((1, 2, 20)), np.full((1, 2, 5), 30), 2.0)
+    assert max(local_passes) < 2 * (5 * 21) ** 2 / 4
+
+
 def test_dense_logistic_heads_are_optimal_and_score_like_numpy(spark, data_root):
     from kappaflow.plans.vectors import embedding_logistic, vector_rows
     data_dir = f"{data_root}/sf0.01"
